@@ -113,17 +113,18 @@ def kpi_reconciliation(revenue_totals: DataFrame, cancellation: DataFrame, aov:
     turned into four check rows.
     """
     summary = executive_summary(sales)
-    valid = sales.where(F.col("is_valid_sale") == 1).agg(
-        F.sum("net_revenue").alias("_vnet"), F.count_distinct("order_id").alias("_vorders"))
+    valid = sales.agg(
+        F.sum(F.when(F.col("is_valid_sale") == 1, F.col("net_revenue"))).alias("_vnet"),
+        F.count_distinct(F.when(F.col("is_valid_sale") == 1, F.col("order_id"))).alias("_vorders"),
+        F.count_distinct(F.when(F.col("is_valid_sale") == 0, F.col("order_id"))).alias("_bad"))
     wide = (revenue_totals.select("total_net_revenue")
             .crossJoin(cancellation.select("total_orders", "cancellation_rate_pct"))
             .crossJoin(aov.select("avg_order_value"))
             .crossJoin(summary.select(F.col("net_revenue").alias("m_net"),
-                                      F.col("total_orders").alias("m_orders"),
-                                      F.col("cancellation_rate").alias("m_rate")))
+                                      F.col("total_orders").alias("m_orders")))
             .crossJoin(valid))
     d = "decimal(38,2)"
-    m_rate = F.round(F.col("m_rate").cast("decimal(38,18)") * 100, 2)
+    m_rate = round_ratio(F.col("_bad") * 100, F.col("m_orders"), input_scale=0)
     checks = [
         ("net_revenue", F.col("total_net_revenue"), F.col("m_net")),
         ("total_orders", F.col("total_orders"), F.col("m_orders")),
