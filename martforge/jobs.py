@@ -284,3 +284,46 @@ def orders_without_items(spark, tables_dir):
     """Clean orders without any clean line."""
     m = model(spark, tables_dir)
     return quality.orders_without_items(m.clean_orders, m.clean_items)
+
+
+# --- sources and sinks ------------------------------------------------------
+
+def _file_lines(spark, tables_dir):
+    from martforge.sources.feeds import table_path
+    return spark.read.parquet(table_path(tables_dir, "feed_file_lines"))
+
+
+def load_order_csv_files(spark, tables_dir):
+    """Parse the incoming orders files and append their rows to a staged orders table.
+
+    The staged table is created under the shared work folder; the parsed rows are
+    returned as read back from it.
+    """
+    from martforge.sources.csv_lines import append_to_staged, order_rows
+    staged = new_work_dir(spark, "staged_order_feed")
+    append_to_staged(order_rows(_file_lines(spark, tables_dir)), staged)
+    return spark.read.parquet(staged)
+
+
+def load_order_item_csv_files(spark, tables_dir):
+    """Parse the incoming order-line files and append their rows to a staged lines table."""
+    from martforge.sources.csv_lines import append_to_staged, order_item_rows
+    staged = new_work_dir(spark, "staged_order_item_feed")
+    append_to_staged(order_item_rows(_file_lines(spark, tables_dir)), staged)
+    return spark.read.parquet(staged)
+
+
+def export_customer_kpis_csv(spark, tables_dir):
+    """Export the customer mart to a new CSV folder and return its rows read back."""
+    from martforge.sources.mart_csv import export_csv, read_mart_csv
+    path = new_work_dir(spark, "customer_kpis_csv")
+    export_csv(model(spark, tables_dir).customer_kpis, path)
+    return read_mart_csv(spark, path)
+
+
+def load_exported_customer_kpis(spark, tables_dir):
+    """Load a customer-mart CSV export (made here from the feeds) with its typed schema."""
+    from martforge.sources.mart_csv import export_csv, read_mart_csv
+    path = new_work_dir(spark, "customer_kpis_export")
+    export_csv(model(spark, tables_dir).customer_kpis, path)
+    return read_mart_csv(spark, path)

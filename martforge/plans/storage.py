@@ -31,5 +31,5 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write a table (replacing it) and return it read back from storage."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
