@@ -327,3 +327,71 @@ def load_exported_customer_kpis(spark, tables_dir):
     path = new_work_dir(spark, "customer_kpis_export")
     export_csv(model(spark, tables_dir).customer_kpis, path)
     return read_mart_csv(spark, path)
+
+
+# --- rebuilds ---------------------------------------------------------------
+
+def rebuild_star_schema(spark, tables_dir, strict=False):
+    """Rebuild all eight model tables into a new output folder; one row per table written."""
+    from martforge.plans.rebuild import rebuild_star_schema as rebuild
+    return rebuild(spark, *read_feeds(spark, tables_dir), new_work_dir(spark, "star_schema"), strict=strict)
+
+
+def resume_rebuild_after_stop(spark, tables_dir, strict=False):
+    """Resumable rebuild into a folder fixed per input location.
+
+    A rerun after a stop keeps every table already committed for the same feed
+    contents and writes only the missing or stale ones.
+    """
+    import hashlib
+    import os
+    from martforge.plans.rebuild import resume_rebuild
+    from martforge.plans.storage import shared_root
+    tag = hashlib.sha256(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    out_root = os.path.join(shared_root(spark), "martforge", "resumable_star_schema", tag)
+    return resume_rebuild(spark, *read_feeds(spark, tables_dir), out_root, strict=strict)
+
+
+# --- approximate aggregates -------------------------------------------------
+
+def approx_orders_by_month(spark, tables_dir):
+    """Estimated distinct orders and customers per sales month."""
+    from martforge.operators.approximate import approx_orders_by_month as run
+    return run(model(spark, tables_dir).fact_sales)
+
+
+def approx_customers_by_country(spark, tables_dir):
+    """Estimated distinct customers and orders per customer country."""
+    from martforge.operators.approximate import approx_customers_by_country as run
+    return run(model(spark, tables_dir).sales_analysis)
+
+
+def approx_order_value_quantiles(spark, tables_dir):
+    """Approximate median and 90th percentile of valid order value per month."""
+    from martforge.operators.approximate import approx_order_value_quantiles as run
+    return run(model(spark, tables_dir).fact_sales)
+
+
+# --- incremental upserts ----------------------------------------------------
+
+def _upsert_job(spark, tables_dir, spec, staged, feed):
+    from martforge.plans.upsert import UpsertTable, apply_batches
+    from martforge.sources.csv_lines import feed_rows, file_day
+    table = UpsertTable(spark, new_work_dir(spark, f"upsert_{feed}"), spec)
+    table.upsert(staged)
+    batches = feed_rows(_file_lines(spark, tables_dir), feed, keep=(file_day("file_name").alias("_day"),))
+    return apply_batches(table, batches, "_day")
+
+
+def upsert_order_batch(spark, tables_dir):
+    """Clean orders kept current by applying each day's incoming order files as a batch."""
+    from martforge.plans.upsert import ORDERS
+    stg_orders, _ = read_feeds(spark, tables_dir)
+    return _upsert_job(spark, tables_dir, ORDERS, stg_orders, "orders")
+
+
+def upsert_order_item_batch(spark, tables_dir):
+    """Clean order lines kept current by applying each day's incoming line files as a batch."""
+    from martforge.plans.upsert import ORDER_ITEMS
+    _, stg_items = read_feeds(spark, tables_dir)
+    return _upsert_job(spark, tables_dir, ORDER_ITEMS, stg_items, "order_items")

@@ -49,14 +49,18 @@ def latest_item_rows(stg_items: DataFrame) -> DataFrame:
     return latest_per_key(keyed, "_key", _load_order("order_item_id", ORDER_ITEM_FEED_COLUMNS)).drop("_key")
 
 
-def standardize_orders(rows: DataFrame) -> DataFrame:
-    """Typed, standardised order columns from raw order rows (no row is dropped)."""
+def standardize_orders(rows: DataFrame, keep=()) -> DataFrame:
+    """Typed, standardised order columns from raw order rows (no row is dropped).
+
+    ``keep`` names extra columns of ``rows`` to carry in front of the clean ones.
+    """
     customer_id = blank_to_null("customer_id")
     email = F.when(is_blank("email"),
                    F.concat(F.lit(rules.IMPUTED_EMAIL_PREFIX), customer_id,
                             F.lit(rules.IMPUTED_EMAIL_DOMAIN))
                    ).otherwise(F.lower(trim_spaces("email")))
     return rows.select(
+        *keep,
         trim_spaces("order_id").alias("order_id"),
         customer_id.alias("customer_id"),
         sentence_case("first_name").alias("first_name"),
@@ -72,9 +76,13 @@ def standardize_orders(rows: DataFrame) -> DataFrame:
     )
 
 
-def standardize_items(rows: DataFrame) -> DataFrame:
-    """Typed, standardised line columns from raw line rows (no row is dropped)."""
+def standardize_items(rows: DataFrame, keep=()) -> DataFrame:
+    """Typed, standardised line columns from raw line rows (no row is dropped).
+
+    ``keep`` names extra columns of ``rows`` to carry in front of the clean ones.
+    """
     return rows.select(
+        *keep,
         trim_spaces("order_item_id").alias("order_item_id"),
         blank_to_null("order_id").alias("order_id"),
         blank_to_null("product_id").alias("product_id"),
