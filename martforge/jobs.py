@@ -395,3 +395,59 @@ def upsert_order_item_batch(spark, tables_dir):
     from martforge.plans.upsert import ORDER_ITEMS
     _, stg_items = read_feeds(spark, tables_dir)
     return _upsert_job(spark, tables_dir, ORDER_ITEMS, stg_items, "order_items")
+
+
+# --- streaming --------------------------------------------------------------
+
+def _await(query) -> None:
+    query.awaitTermination()
+
+
+def stream_order_feed_upsert(spark, tables_dir):
+    """Stream the staged orders into a stored clean-orders table; return it once all rows are applied."""
+    import os
+    from martforge.plans.upsert import ORDERS, UpsertTable
+    from martforge.streaming.feed_upsert import start_feed_upsert
+    from martforge.streaming.sources import stream_order_feed
+    root = new_work_dir(spark, "stream_orders")
+    table = UpsertTable(spark, os.path.join(root, "table"), ORDERS)
+    rows = stream_order_feed(spark, tables_dir, file_glob="order_feed.parquet")
+    _await(start_feed_upsert(rows, table, os.path.join(root, "checkpoint")))
+    return table.clean()
+
+
+def stream_order_item_feed_upsert(spark, tables_dir):
+    """Stream the staged lines into a stored clean-lines table; return it once all rows are applied."""
+    import os
+    from martforge.plans.upsert import ORDER_ITEMS, UpsertTable
+    from martforge.streaming.feed_upsert import start_feed_upsert
+    from martforge.streaming.sources import stream_order_item_feed
+    root = new_work_dir(spark, "stream_items")
+    table = UpsertTable(spark, os.path.join(root, "table"), ORDER_ITEMS)
+    rows = stream_order_item_feed(spark, tables_dir, file_glob="order_item_feed.parquet")
+    _await(start_feed_upsert(rows, table, os.path.join(root, "checkpoint")))
+    return table.clean()
+
+
+def _streamed_mart(spark, tables_dir, name, compute):
+    import os
+    from martforge.streaming.marts import StreamedMart
+    from martforge.streaming.sources import stream_order_feed, stream_order_item_feed
+    root = new_work_dir(spark, f"stream_{name}")
+    mart = StreamedMart(spark, root, name, compute)
+    orders = stream_order_feed(spark, tables_dir, file_glob="order_feed.parquet")
+    items = stream_order_item_feed(spark, tables_dir, file_glob="order_item_feed.parquet")
+    _await(mart.start(orders, items, os.path.join(root, "checkpoint")))
+    return mart.result()
+
+
+def stream_monthly_revenue(spark, tables_dir):
+    """Valid net revenue per month maintained from both feeds read as streams."""
+    from martforge.streaming.marts import monthly_revenue_from
+    return _streamed_mart(spark, tables_dir, "monthly_revenue", monthly_revenue_from)
+
+
+def stream_customer_kpis(spark, tables_dir):
+    """The customer mart maintained from both feeds read as streams."""
+    from martforge.streaming.marts import customer_kpis_from
+    return _streamed_mart(spark, tables_dir, "customer_kpis", customer_kpis_from)
