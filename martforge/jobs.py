@@ -451,3 +451,28 @@ def stream_customer_kpis(spark, tables_dir):
     """The customer mart maintained from both feeds read as streams."""
     from martforge.streaming.marts import customer_kpis_from
     return _streamed_mart(spark, tables_dir, "customer_kpis", customer_kpis_from)
+
+
+# --- models -----------------------------------------------------------------
+
+def customer_value_clusters(spark, tables_dir):
+    """Customers grouped into value-frequency clusters from the customer mart."""
+    from martforge.operators.models import customer_value_clusters as run
+    return run(model(spark, tables_dir).customer_kpis)
+
+
+def monthly_revenue_forecast(spark, tables_dir):
+    """Forecast of valid net revenue for the six months after the last month with sales."""
+    from martforge.operators.models import monthly_revenue_forecast as run
+    return run(model(spark, tables_dir).fact_sales)
+
+
+def cancellation_propensity(spark, tables_dir):
+    """Cancel probability of each order from 2025-07-01 on, learned from earlier orders.
+
+    The area under the ROC curve on the scored orders is logged.
+    """
+    from martforge.operators.models import cancellation_propensity as run
+    m = model(spark, tables_dir)
+    scores, _auc = run(m.clean_orders, m.clean_items)
+    return scores
