@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from martforge.functions.text import trim_spaces
 
+# Patterns end in \z (end of input): Java's $ would also match before a final line break.
 # yyyy-m-d with 1-2 digit month and day, then the end or a space / 'T' and anything.
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?$"
+DATE_PATTERN = r"(?s)^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?\z"
 # Optionally negative plain decimal, as accepted for discounts and prices.
-DECIMAL_PATTERN = r"^-?[0-9]+([.][0-9]+)?$"
+DECIMAL_PATTERN = r"^-?[0-9]+([.][0-9]+)?\z"
 # Optional sign, digits, optional fraction; group 1 is the integer part.
-QUANTITY_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?$"
+QUANTITY_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?\z"
 
 
 def parse_day(c) -> Column:
