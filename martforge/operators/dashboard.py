@@ -109,29 +109,35 @@ def kpi_reconciliation(revenue_totals: DataFrame, cancellation: DataFrame, aov:
                        sales: DataFrame) -> DataFrame:
     """Compare the SQL KPIs with the dashboard measures like for like.
 
-    Every input is a one-row aggregate, so they are combined side by side and
-    turned into four check rows.
+    Every input is a one-row aggregate. Each contributes (check_name, side, value)
+    rows; the union is grouped by check name into four rows of kpi and measure
+    values, compared NULL-safely.
     """
-    summary = executive_summary(sales)
-    valid = sales.agg(
-        F.sum(F.when(F.col("is_valid_sale") == 1, F.col("net_revenue"))).alias("_vnet"),
-        F.count_distinct(F.when(F.col("is_valid_sale") == 1, F.col("order_id"))).alias("_vorders"),
-        F.count_distinct(F.when(F.col("is_valid_sale") == 0, F.col("order_id"))).alias("_bad"))
-    wide = (revenue_totals.select("total_net_revenue")
-            .crossJoin(cancellation.select("total_orders", "cancellation_rate_pct"))
-            .crossJoin(aov.select("avg_order_value"))
-            .crossJoin(summary.select(F.col("net_revenue").alias("m_net"),
-                                      F.col("total_orders").alias("m_orders")))
-            .crossJoin(valid))
     d = "decimal(38,2)"
-    m_rate = round_ratio(F.col("_bad") * 100, F.col("m_orders"), input_scale=0)
-    checks = [
-        ("net_revenue", F.col("total_net_revenue"), F.col("m_net")),
-        ("total_orders", F.col("total_orders"), F.col("m_orders")),
-        ("cancellation_rate", F.col("cancellation_rate_pct"), m_rate),
-        ("aov_valid", F.col("avg_order_value"), round_ratio(F.col("_vnet"), F.col("_vorders"))),
-    ]
-    rows = F.array(*[F.struct(F.lit(n).alias("check_name"), k.cast(d).alias("kpi_value"),
-                              m.cast(d).alias("measure_value")) for n, k, m in checks])
-    out = wide.select(F.explode(rows).alias("c")).select("c.*")
+    measured = sales.agg(
+        F.sum("net_revenue").alias("m_net"),
+        F.count_distinct("order_id").alias("m_orders"),
+        F.count_distinct(F.when(F.col("is_valid_sale") == 0, F.col("order_id"))).alias("m_bad"),
+        F.sum(F.when(F.col("is_valid_sale") == 1, F.col("net_revenue"))).alias("v_net"),
+        F.count_distinct(F.when(F.col("is_valid_sale") == 1, F.col("order_id"))).alias("v_orders"))
+
+    def side(df, label, pairs):
+        rows = F.array(*[F.struct(F.lit(n).alias("check_name"), F.lit(label).alias("side"),
+                                  v.cast(d).alias("value")) for n, v in pairs])
+        return df.select(F.explode(rows).alias("r")).select("r.*")
+
+    long = reduce(DataFrame.unionByName, [
+        side(revenue_totals, "kpi", [("net_revenue", F.col("total_net_revenue"))]),
+        side(cancellation, "kpi", [("total_orders", F.col("total_orders")),
+                                   ("cancellation_rate", F.col("cancellation_rate_pct"))]),
+        side(aov, "kpi", [("aov_valid", F.col("avg_order_value"))]),
+        side(measured, "measure", [
+            ("net_revenue", F.col("m_net")),
+            ("total_orders", F.col("m_orders")),
+            ("cancellation_rate", round_ratio(F.col("m_bad") * 100, F.col("m_orders"), input_scale=0)),
+            ("aov_valid", round_ratio(F.col("v_net"), F.col("v_orders")))]),
+    ])
+    out = long.groupBy("check_name").agg(
+        F.first(F.when(F.col("side") == "kpi", F.col("value")), ignorenulls=True).alias("kpi_value"),
+        F.first(F.when(F.col("side") == "measure", F.col("value")), ignorenulls=True).alias("measure_value"))
     return out.withColumn("matches", F.col("kpi_value").eqNullSafe(F.col("measure_value")))

@@ -13,9 +13,17 @@ from martforge import rules
 
 
 def _counts(**frames: DataFrame) -> DataFrame:
-    """One row of row counts, one column per named frame, each computed as an aggregate."""
-    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias(name)) for name, df in frames.items()]
-    return reduce(lambda a, b: a.crossJoin(b), parts)
+    """One row of row counts, one column per named frame.
+
+    Each frame is counted by its own aggregate; the one-row results are unioned
+    as (name, n) and pivoted on the fixed names, so no join is needed.
+    """
+    names = list(frames)
+    parts = [df.agg(F.lit(name).alias("name"), F.count(F.lit(1)).cast("bigint").alias("n"))
+             for name, df in frames.items()]
+    long = reduce(DataFrame.unionByName, parts)
+    wide = long.groupBy().pivot("name", names).agg(F.first("n"))
+    return wide.select(*[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
 
 
 def staging_counts(stg_orders: DataFrame, stg_items: DataFrame) -> DataFrame:
