@@ -476,3 +476,25 @@ def cancellation_propensity(spark, tables_dir):
     m = model(spark, tables_dir)
     scores, _auc = run(m.clean_orders, m.clean_items)
     return scores
+
+
+# --- monitoring ---------------------------------------------------------------
+
+def late_arriving_rows(spark, tables_dir):
+    """Staged order rows per load day that arrived more than a week after their order date."""
+    from martforge.operators.monitoring import late_arriving_rows as run
+    stg_orders, _ = read_feeds(spark, tables_dir)
+    return run(stg_orders)
+
+
+def repeated_loads(spark, tables_dir):
+    """Whole order loads that were staged again unchanged, with the load they repeat."""
+    from martforge.operators.monitoring import repeated_loads as run
+    stg_orders, _ = read_feeds(spark, tables_dir)
+    return run(stg_orders)
+
+
+def product_price_history(spark, tables_dir):
+    """Each price a product sold at, with the dates it was in use."""
+    from martforge.operators.monitoring import product_price_history as run
+    return run(model(spark, tables_dir).fact_sales)
