@@ -429,12 +429,12 @@ def stream_order_item_feed_upsert(spark, tables_dir):
     return table.clean()
 
 
-def _streamed_mart(spark, tables_dir, name, compute):
+def _streamed_mart(spark, tables_dir, spec):
     import os
     from martforge.streaming.marts import StreamedMart
     from martforge.streaming.sources import stream_order_feed, stream_order_item_feed
-    root = new_work_dir(spark, f"stream_{name}")
-    mart = StreamedMart(spark, root, name, compute)
+    root = new_work_dir(spark, f"stream_{spec.name}")
+    mart = StreamedMart(spark, root, spec)
     orders = stream_order_feed(spark, tables_dir, file_glob="order_feed.parquet")
     items = stream_order_item_feed(spark, tables_dir, file_glob="order_item_feed.parquet")
     _await(mart.start(orders, items, os.path.join(root, "checkpoint")))
@@ -443,14 +443,14 @@ def _streamed_mart(spark, tables_dir, name, compute):
 
 def stream_monthly_revenue(spark, tables_dir):
     """Valid net revenue per month maintained from both feeds read as streams."""
-    from martforge.streaming.marts import monthly_revenue_from
-    return _streamed_mart(spark, tables_dir, "monthly_revenue", monthly_revenue_from)
+    from martforge.streaming.marts import MONTHLY_REVENUE
+    return _streamed_mart(spark, tables_dir, MONTHLY_REVENUE)
 
 
 def stream_customer_kpis(spark, tables_dir):
     """The customer mart maintained from both feeds read as streams."""
-    from martforge.streaming.marts import customer_kpis_from
-    return _streamed_mart(spark, tables_dir, "customer_kpis", customer_kpis_from)
+    from martforge.streaming.marts import CUSTOMER_KPIS
+    return _streamed_mart(spark, tables_dir, CUSTOMER_KPIS)
 
 
 # --- models -----------------------------------------------------------------

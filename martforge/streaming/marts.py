@@ -1,20 +1,32 @@
-"""Marts maintained continuously from both feed streams.
+"""Marts maintained incrementally from both feed streams.
 
 The two feeds are read as one stream (a tagged union), so one micro-batch updates
-the order state, the line state and the derived mart together. After the states
-are upserted, the mart is recomputed from their clean views and written as a new
-ledgered version; readers always see the last complete version.
+the order state, the line state and the mart together. Per batch:
+
+1. the order and line states are upserted (latest load wins);
+2. the affected orders are the batch's orders plus the old and new orders of the
+   batch's lines;
+3. the affected mart keys (months, customers) are those of the affected orders,
+   taken from the states both before and after the batch, so revenue that moves
+   away from a key is removed there too;
+4. only those keys are recomputed from the states, and only the hash buckets of
+   the mart that hold them are rewritten.
+
+A replayed batch recomputes the same keys from the same states, so a restart from
+the checkpoint ends with the same mart.
 """
 
 import os
+from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martforge.functions import is_blank, trim_spaces
 from martforge.operators import kpis, marts, star
-from martforge.plans.ledger import Ledger
+from martforge.plans.keyed import KeyedTable
 from martforge.plans.upsert import ORDER_ITEMS, ORDERS, UpsertTable
 from martforge.schemas import ORDER_FEED_SCHEMA, ORDER_ITEM_FEED_SCHEMA
 
@@ -30,29 +42,48 @@ def tagged_union(orders: DataFrame, items: DataFrame) -> DataFrame:
                                       F.struct(*items.columns).alias("i"))))
 
 
+@dataclass(frozen=True)
+class MartSpec:
+    """What a streamed mart is keyed by and how its rows are recomputed for some keys."""
+    name: str
+    key_cols: tuple
+    # (affected order ids, orders before, orders after) -> affected mart keys
+    affected: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+    # (affected keys, clean orders, clean lines) -> mart rows of those keys
+    compute_for: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+    buckets: int = 64
+
+
 class StreamedMart:
-    """A mart recomputed after every micro-batch from streamed order and line states."""
+    """A mart kept current per micro-batch from streamed order and line states."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str,
-                 compute: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, spec: MartSpec, state_buckets: int = 64):
         self.spark = spark
-        self.name = name
-        self.compute = compute
-        self.orders = UpsertTable(spark, os.path.join(root, "orders_state"), ORDERS, buckets)
-        self.items = UpsertTable(spark, os.path.join(root, "items_state"), ORDER_ITEMS, buckets)
-        self.ledger = Ledger(spark, os.path.join(root, "output"))
+        self.spec = spec
+        self.orders = UpsertTable(spark, os.path.join(root, "orders_state"), ORDERS, state_buckets)
+        self.items = UpsertTable(spark, os.path.join(root, "items_state"), ORDER_ITEMS, state_buckets)
+        self.table = KeyedTable(spark, os.path.join(root, "output"), spec.key_cols, spec.buckets)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.orders.upsert(batch.where(F.col("feed") == "orders").select("o.*"))
-        self.items.upsert(batch.where(F.col("feed") == "order_items").select("i.*"))
-        result = self.compute(self.orders.clean(), self.items.clean())
-        path = self.ledger.new_version_path(self.name, f"batch-{batch_id}")
-        result.write.mode("errorifexists").parquet(path)
-        self.ledger.record(self.name, f"batch-{batch_id}", path, 0)
+        o_rows = batch.where(F.col("feed") == "orders").select("o.*")
+        i_rows = batch.where(F.col("feed") == "order_items").select("i.*")
+        o_keys = o_rows.where(~is_blank("order_id")).select(trim_spaces("order_id").alias("order_id"))
+        i_keys = (i_rows.where(~is_blank("order_item_id"))
+                  .select(trim_spaces("order_item_id").alias("order_item_id")))
+        orders_before, items_before = self.orders.clean(), self.items.clean()
+        self.orders.upsert(o_rows)
+        self.items.upsert(i_rows)
+        orders_after, items_after = self.orders.clean(), self.items.clean()
+        changed_lines = (items_before.select("order_item_id", "order_id")
+                         .unionByName(items_after.select("order_item_id", "order_id"))
+                         .join(i_keys.distinct(), "order_item_id", "left_semi"))
+        affected_orders = o_keys.unionByName(changed_lines.select("order_id")).distinct()
+        keys = self.spec.affected(affected_orders, orders_before, orders_after)
+        self.table.replace(keys, self.spec.compute_for(keys, orders_after, items_after))
 
     def result(self) -> DataFrame:
-        """The last complete version of the mart."""
-        return self.ledger.read(self.name)
+        """The mart as of the last completed batch."""
+        return self.table.read()
 
     def start(self, orders: DataFrame, items: DataFrame, checkpoint: str,
               available_now: bool = True) -> StreamingQuery:
@@ -62,6 +93,34 @@ class StreamedMart:
         return writer.start()
 
 
+def _orders_of(affected_orders: DataFrame, before: DataFrame, after: DataFrame, cols) -> DataFrame:
+    both = before.select("order_id", *cols).unionByName(after.select("order_id", *cols))
+    return both.join(affected_orders, "order_id", "left_semi")
+
+
+def _affected_months(affected_orders, before, after) -> DataFrame:
+    o = _orders_of(affected_orders, before, after, ["order_date"])
+    return o.select(F.date_format("order_date", "yyyy-MM").alias("sales_month")).distinct()
+
+
+def _months_revenue(months: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    month_orders = (orders.withColumn("sales_month", F.date_format("order_date", "yyyy-MM"))
+                    .join(months, "sales_month", "left_semi").drop("sales_month"))
+    return kpis.monthly_revenue(star.fact_sales(items.join(month_orders.select("order_id"), "order_id",
+                                                           "left_semi"), month_orders))
+
+
+def _affected_customers(affected_orders, before, after) -> DataFrame:
+    o = _orders_of(affected_orders, before, after, ["customer_id"])
+    return o.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+
+
+def _customers_kpis(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    cust_orders = orders.join(customers, "customer_id", "left_semi")
+    lines = items.join(cust_orders.select("order_id"), "order_id", "left_semi")
+    return customer_kpis_from(cust_orders, lines)
+
+
 def monthly_revenue_from(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Valid net revenue per sales month from clean orders and lines."""
     return kpis.monthly_revenue(star.fact_sales(items, orders))
@@ -70,3 +129,7 @@ def monthly_revenue_from(orders: DataFrame, items: DataFrame) -> DataFrame:
 def customer_kpis_from(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The customer mart from clean orders and lines."""
     return marts.customer_kpis(star.dim_customers(orders), orders, star.fact_sales(items, orders))
+
+
+MONTHLY_REVENUE = MartSpec("monthly_revenue", ("sales_month",), _affected_months, _months_revenue, buckets=4)
+CUSTOMER_KPIS = MartSpec("customer_kpis", ("customer_id",), _affected_customers, _customers_kpis, buckets=64)

@@ -9,7 +9,9 @@ from pyspark.sql.types import IntegerType
 from martforge.operators import cleaning, kpis, star
 from martforge.plans.upsert import ORDER_ITEMS, ORDERS, UpsertTable, apply_batches
 from martforge.streaming.feed_upsert import start_feed_upsert
-from martforge.streaming.marts import StreamedMart, customer_kpis_from, monthly_revenue_from
+from martforge.streaming.marts import (
+    CUSTOMER_KPIS, MONTHLY_REVENUE, StreamedMart, customer_kpis_from, monthly_revenue_from,
+)
 from martforge.streaming.sources import stream_order_feed, stream_order_item_feed
 from tests.builders import T0, item_row, items_df, order_row, orders_df
 
@@ -27,7 +29,8 @@ def order_batches():
         [order_row("2", status="cancelled", loaded_at=T0 + 2 * H), order_row("3", order_date="bad", loaded_at=T0 + 2 * H),
          order_row("4", customer_id="9", loaded_at=T0 + 2 * H), order_row(" ")],
         [order_row("2", status="completed", loaded_at=T0 + H), order_row("3", loaded_at=T0 + H),
-         order_row("5", loaded_at=T0 + H, city="Zeta"), order_row("5", loaded_at=T0 + H, city="Alpha")],
+         order_row("5", loaded_at=T0 + H, city="Zeta"), order_row("5", loaded_at=T0 + H, city="Alpha"),
+         order_row("4", customer_id="7", order_date="2024-02-03", loaded_at=T0 + 3 * H)],
     ]
 
 
@@ -92,20 +95,24 @@ def test_streamed_marts_end_equal_to_batch(spark, scratch):
     ob = order_batches()
     ib = [[item_row("1", "1", unit_price="10.00"), item_row("2", "2", unit_price="20.00")],
           [item_row("3", "4", unit_price="5.00"), item_row("4", "5", unit_price="7.00")],
-          [item_row("1", "1", quantity="3", unit_price="10.00", loaded_at=T0 + H)]]
+          [item_row("1", "1", quantity="3", unit_price="10.00", loaded_at=T0 + H),
+           item_row("4", "1", unit_price="7.00", loaded_at=T0 + H)]]
     o_land, i_land = os.path.join(scratch, "o"), os.path.join(scratch, "i")
     write_landing(spark, o_land, ob, orders_df)
     write_landing(spark, i_land, ib, items_df)
     all_o = orders_df(spark, [r for b in ob for r in b])
     all_i = items_df(spark, [r for b in ib for r in b])
     co, ci = cleaning.clean_orders(all_o), cleaning.clean_order_items(all_i)
-    for name, compute in (("monthly", monthly_revenue_from), ("kpis", customer_kpis_from)):
-        mart = StreamedMart(spark, os.path.join(scratch, name), name, compute, buckets=2)
+    for spec, compute in ((MONTHLY_REVENUE, monthly_revenue_from), (CUSTOMER_KPIS, customer_kpis_from)):
+        name = spec.name
+        mart = StreamedMart(spark, os.path.join(scratch, name), spec, state_buckets=2)
         q = mart.start(stream_order_feed(spark, os.path.join(o_land, "*"), max_files_per_trigger=1),
                        stream_order_item_feed(spark, os.path.join(i_land, "*"), max_files_per_trigger=1),
                        os.path.join(scratch, name + "_ck"))
         q.awaitTermination()
         assert same(mart.result(), compute(co, ci))
+    customers = {r["customer_id"] for r in customer_kpis_from(co, ci).collect()}
+    assert "7" in customers and "9" not in customers
     monthly = kpis.monthly_revenue(star.fact_sales(ci, co)).collect()
-    assert monthly[0]["monthly_net_revenue"] == sum(
+    assert len(monthly) == 2 and sum(r["monthly_net_revenue"] for r in monthly) == sum(
         r["net_revenue"] for r in star.fact_sales(ci, co).where(F.col("status") != "cancelled").collect())
