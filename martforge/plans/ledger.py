@@ -37,11 +37,22 @@ class Ledger:
         """A fresh folder for one attempt at writing ``name`` at ``version``."""
         return os.path.join(self.root, name, version, uuid.uuid4().hex)
 
+    def _exists(self) -> bool:
+        """Whether the ledger folder exists (checked through Hadoop's FileSystem when reachable)."""
+        jvm = getattr(self.spark.sparkContext, "_jvm", None)
+        if jvm is None:
+            return True
+        path = jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def entries(self) -> DataFrame:
+        empty = self.spark.createDataFrame([], LEDGER_SCHEMA)
+        if not self._exists():
+            return empty
         try:
             return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
         except AnalysisException:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+            return empty
 
     def record(self, name: str, version: str, path: str, row_count: int) -> None:
         """Append one committed version (a single small file)."""
