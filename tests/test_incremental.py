@@ -116,3 +116,33 @@ def test_streamed_marts_end_equal_to_batch(spark, scratch):
     monthly = kpis.monthly_revenue(star.fact_sales(ci, co)).collect()
     assert len(monthly) == 2 and sum(r["monthly_net_revenue"] for r in monthly) == sum(
         r["net_revenue"] for r in star.fact_sales(ci, co).where(F.col("status") != "cancelled").collect())
+
+
+def test_landing_ingest_loads_each_file_once_across_restarts(spark, scratch):
+    from martforge.streaming.file_ingest import LandingIngest, stream_landing_files
+    # made-up feed files: an orders file with CRLF ends, an empty line and a short row
+    landing = os.path.join(scratch, "landing")
+    files = {
+        "incoming/orders/2026-01-01/orders_2026-01-01T02-00-00_000.csv":
+            "order_id,customer_id,first_name,last_name,email,city,country,signup_date,segment,order_date,status,discount_pct\r\n"
+            '1,7,Ana,"Diaz, Jr",,Lima,Peru,2020-01-01,Basic,2025-12-30,completed,5\r\n\r\n2,\\N\r\n',
+        "incoming/order_items/2026-01-02/order_items_2026-01-02T02-00-00_000.csv":
+            "order_item_id,order_id,product_id,product_name,category,quantity,unit_price\n10,1,p,Pen,Office,2,1.50\n",
+    }
+    ingest = LandingIngest(spark, os.path.join(scratch, "staged"))
+    checkpoint = os.path.join(scratch, "ck")
+    for name, content in files.items():   # one file arrives, the stream runs and stops, then the next
+        path = os.path.join(landing, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write(content)
+        ingest.start(stream_landing_files(spark, landing), checkpoint).awaitTermination()
+    log = sorted(tuple(r) for r in ingest.load_log(landing).collect())
+    assert log == [(n, "order_items" if "order_items" in n else "orders", c)
+                   for n, c in sorted(zip(files, [2, 1]))]
+    orders = {r["order_id"]: r for r in ingest.staged("orders").collect()}
+    assert orders["1"]["last_name"] == "Diaz, Jr" and orders["1"]["email"] == ""
+    assert orders["2"]["customer_id"] is None and orders["2"]["city"] is None
+    assert str(orders["1"]["loaded_at"]) == "2026-01-01 02:00:00"
+    items = ingest.staged("order_items").collect()
+    assert [(r["order_item_id"], r["unit_price"]) for r in items] == [("10", "1.50")]

@@ -82,3 +82,30 @@ def test_loading_a_bad_value_fails(spark, scratch):
         f.write(",".join(CUSTOMER_KPIS_SCHEMA.names) + "\n1,a,b,c,d,notanumber,,,,1.00,,\n")
     with pytest.raises(Exception):
         read_mart_csv(spark, path).collect()
+
+
+def test_csv_files_on_storage_read_like_the_line_parser(spark, sf001, scratch):
+    from martforge.sources.csv_lines import read_order_items_csv, read_orders_csv
+    lines_df = spark.read.parquet(os.path.join(sf001, "feed_file_lines.parquet"))
+    files = {}
+    for r in lines_df.collect():
+        files.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    for name, ls in files.items():
+        target = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8", newline="") as f:
+            f.write("".join(line for _, line in sorted(ls)))
+    for reader, parse, feed in ((read_orders_csv, order_rows, "orders"),
+                                (read_order_items_csv, order_item_rows, "order_items")):
+        got = reader(spark, os.path.join(scratch, "incoming", feed, "*", "*.csv"))
+        expected = parse(lines_df)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_stamp_load(spark):
+    import datetime
+    from martforge.sources.csv_lines import stamp_load
+    df = spark.createDataFrame([("1",)], "order_id string")
+    at = datetime.datetime(2024, 5, 1, 2, 0)
+    assert stamp_load(df, at).first()["loaded_at"] == at
+    assert stamp_load(df).first()["loaded_at"] is not None
