@@ -19,13 +19,15 @@ QUANTITY_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?\z"
 
 
 def parse_day(c) -> Column:
-    """Date from text opening with yyyy-m-d naming a real day (year 1 or later), else NULL."""
+    """Date from text opening with yyyy-m-d naming a real day (year 1 or later), else NULL.
+
+    Two regex passes: one to check the shape, one to cut the text down to y-m-d,
+    which a strict parser then turns into a date (NULL for impossible days).
+    """
     t = trim_spaces(c)
-    y = F.regexp_extract(t, DATE_PATTERN, 1)
-    m = F.regexp_extract(t, DATE_PATTERN, 2)
-    d = F.regexp_extract(t, DATE_PATTERN, 3)
-    parsed = F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-M-d")
-    return F.when(t.rlike(DATE_PATTERN) & (y != F.lit("0000")), parsed)
+    ymd = F.regexp_replace(t, DATE_PATTERN, "$1-$2-$3")
+    ok = t.rlike(DATE_PATTERN) & (F.substr(ymd, F.lit(1), F.lit(4)) != F.lit("0000"))
+    return F.when(ok, F.try_to_date(ymd, "yyyy-M-d"))
 
 
 def parse_percent(c) -> Column:
