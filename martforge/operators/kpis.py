@@ -78,18 +78,22 @@ def dense_rank_desc(df: DataFrame, value: str, rank_name: str, partition_by=())
     return df.join(ranks, keys + [value], "left")
 
 
-def product_sales(fact: DataFrame, products: DataFrame, invalid=rules.INVALID_STATUSES) -> DataFrame:
-    """Units and net revenue of valid sales per product, with a dense rank by units.
+def product_totals(fact: DataFrame, products: DataFrame, invalid=rules.INVALID_STATUSES) -> DataFrame:
+    """Valid units and net revenue per product, labelled with its current name and category.
 
-    Aggregated per product_id first, then labelled with the current name and
-    category; products missing from the dimension (NULL ids) drop out.
+    Aggregated per product_id first, then joined to the dimension; products missing
+    from it (NULL ids) drop out.
     """
     per_product = (valid_sales(fact, invalid).groupBy("product_id")
                    .agg(F.sum("quantity").cast("bigint").alias("total_units_sold"),
                         F.sum("net_revenue").cast("decimal(38,2)").alias("total_net_revenue")))
     prod = products.where(F.col("product_id").isNotNull()).select("product_id", "product_name", "category")
-    labelled = per_product.join(prod, "product_id")
-    ranked = dense_rank_desc(labelled, "total_units_sold", "sales_rank")
+    return per_product.join(prod, "product_id")
+
+
+def product_sales(fact: DataFrame, products: DataFrame, invalid=rules.INVALID_STATUSES) -> DataFrame:
+    """Units and net revenue of valid sales per product, with a dense rank by units."""
+    ranked = dense_rank_desc(product_totals(fact, products, invalid), "total_units_sold", "sales_rank")
     return ranked.select("sales_rank", "product_id", "product_name", "category",
                          "total_units_sold", "total_net_revenue")
 
@@ -110,8 +114,7 @@ def top_by_rank(df: DataFrame, value: str, rank_name: str, n: int) -> DataFrame:
 def top_products(fact: DataFrame, products: DataFrame, n: int = 5,
                  invalid=rules.INVALID_STATUSES) -> DataFrame:
     """KPI 5: product_sales rows with sales rank n or less, ordered by rank then product id."""
-    ps = product_sales(fact, products, invalid).drop("sales_rank")
-    top = top_by_rank(ps, "total_units_sold", "sales_rank", n)
+    top = top_by_rank(product_totals(fact, products, invalid), "total_units_sold", "sales_rank", n)
     return (top.select("sales_rank", "product_id", "product_name", "category",
                        "total_units_sold", "total_net_revenue")
             .orderBy("sales_rank", "product_id"))
@@ -124,7 +127,7 @@ def top_products_by_category(fact: DataFrame, products: DataFrame, n: int = 5,
     The rank filter lets Catalyst limit each category map-side (``WindowGroupLimit``),
     so a large category is not sorted whole in one task.
     """
-    ps = product_sales(fact, products, invalid).drop("sales_rank")
+    ps = product_totals(fact, products, invalid)
     w = Window.partitionBy("category").orderBy(F.col("total_units_sold").desc())
     ranked = ps.withColumn("category_rank", F.dense_rank().over(w).cast("int"))
     return (ranked.where(F.col("category_rank") <= n)
