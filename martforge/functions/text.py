@@ -28,3 +28,25 @@ def sentence_case(c) -> Column:
     """
     t = blank_to_null(c)
     return F.concat(F.upper(F.substr(t, F.lit(1), F.lit(1))), F.lower(F.substr(t, F.lit(2))))
+
+
+def upper_or_null(c) -> Column:
+    """Trimmed and upper-cased; blank becomes NULL (country names)."""
+    return F.upper(blank_to_null(c))
+
+
+def default_if_blank(c, default: str) -> Column:
+    """Trimmed text, or ``default`` when blank; case is kept (segment, category)."""
+    return F.coalesce(blank_to_null(c), F.lit(default))
+
+
+def lower_or_default(c, default: str) -> Column:
+    """Trimmed and lower-cased, or ``default`` when blank (status)."""
+    return F.coalesce(F.lower(blank_to_null(c)), F.lit(default))
+
+
+def imputed_email(email, customer_id: Column, prefix: str, domain: str) -> Column:
+    """Trimmed, lower-cased email; a blank one becomes prefix + customer id + domain
+    (NULL when the customer id is NULL)."""
+    return (F.when(is_blank(email), F.concat(F.lit(prefix), customer_id, F.lit(domain)))
+            .otherwise(F.lower(trim_spaces(email))))

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from martforge import rules
 from martforge.functions import (
-    blank_to_null, is_blank, parse_day, parse_percent, parse_price, parse_quantity,
-    sentence_case, trim_spaces,
+    blank_to_null, default_if_blank, imputed_email, is_blank, lower_or_default, parse_day, parse_percent,
+    parse_price, parse_quantity, sentence_case, trim_spaces, upper_or_null,
 )
 from martforge.operators.latest import latest_per_key
 from martforge.schemas import ORDER_FEED_COLUMNS, ORDER_ITEM_FEED_COLUMNS
@@ -37,15 +37,22 @@ def _load_order(key: str, columns) -> list[Column]:
             + [F.col(key).asc_nulls_last()])
 
 
+def drop_blank_keys(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows whose keys are all non-blank (not NULL, not empty after trimming spaces)."""
+    for key in keys:
+        df = df.where(~is_blank(key))
+    return df
+
+
 def latest_order_rows(stg_orders: DataFrame) -> DataFrame:
     """Winning raw row per trimmed ``order_id`` (blank ids dropped), raw columns kept."""
-    keyed = stg_orders.where(~is_blank("order_id")).withColumn("_key", trim_spaces("order_id"))
+    keyed = drop_blank_keys(stg_orders, "order_id").withColumn("_key", trim_spaces("order_id"))
     return latest_per_key(keyed, "_key", _load_order("order_id", ORDER_FEED_COLUMNS)).drop("_key")
 
 
 def latest_item_rows(stg_items: DataFrame) -> DataFrame:
     """Winning raw row per trimmed ``order_item_id`` (blank ids dropped), raw columns kept."""
-    keyed = stg_items.where(~is_blank("order_item_id")).withColumn("_key", trim_spaces("order_item_id"))
+    keyed = drop_blank_keys(stg_items, "order_item_id").withColumn("_key", trim_spaces("order_item_id"))
     return latest_per_key(keyed, "_key", _load_order("order_item_id", ORDER_ITEM_FEED_COLUMNS)).drop("_key")
 
 
@@ -55,10 +62,7 @@ def standardize_orders(rows: DataFrame, keep=()) -> DataFrame:
     ``keep`` names extra columns of ``rows`` to carry in front of the clean ones.
     """
     customer_id = blank_to_null("customer_id")
-    email = F.when(is_blank("email"),
-                   F.concat(F.lit(rules.IMPUTED_EMAIL_PREFIX), customer_id,
-                            F.lit(rules.IMPUTED_EMAIL_DOMAIN))
-                   ).otherwise(F.lower(trim_spaces("email")))
+    email = imputed_email("email", customer_id, rules.IMPUTED_EMAIL_PREFIX, rules.IMPUTED_EMAIL_DOMAIN)
     return rows.select(
         *keep,
         trim_spaces("order_id").alias("order_id"),
@@ -67,11 +71,11 @@ def standardize_orders(rows: DataFrame, keep=()) -> DataFrame:
         sentence_case("last_name").alias("last_name"),
         email.alias("email"),
         sentence_case("city").alias("city"),
-        F.upper(blank_to_null("country")).alias("country"),
+        upper_or_null("country").alias("country"),
         parse_day("signup_date").alias("signup_date"),
-        F.coalesce(blank_to_null("segment"), F.lit(rules.UNKNOWN_SEGMENT)).alias("segment"),
+        default_if_blank("segment", rules.UNKNOWN_SEGMENT).alias("segment"),
         parse_day("order_date").alias("order_date"),
-        F.coalesce(F.lower(blank_to_null("status")), F.lit(rules.UNKNOWN_STATUS)).alias("status"),
+        lower_or_default("status", rules.UNKNOWN_STATUS).alias("status"),
         parse_percent("discount_pct").alias("discount_pct"),
     )
 
@@ -87,7 +91,7 @@ def standardize_items(rows: DataFrame, keep=()) -> DataFrame:
         blank_to_null("order_id").alias("order_id"),
         blank_to_null("product_id").alias("product_id"),
         blank_to_null("product_name").alias("product_name"),
-        F.coalesce(blank_to_null("category"), F.lit(rules.UNKNOWN_CATEGORY)).alias("category"),
+        default_if_blank("category", rules.UNKNOWN_CATEGORY).alias("category"),
         parse_quantity("quantity").alias("quantity"),
         parse_price("unit_price").alias("unit_price"),
     )

@@ -142,21 +142,33 @@ def monthly_revenue(fact: DataFrame, invalid=rules.INVALID_STATUSES, by=()) -> D
             .agg(F.sum("net_revenue").cast("decimal(38,2)").alias("monthly_net_revenue")))
 
 
+def running_total(df: DataFrame, value: str, name: str, order_by: str = "sales_month", by=()) -> DataFrame:
+    """Running sum of ``value`` in ``order_by`` order (per ``by`` group), never reset."""
+    w = Window.partitionBy(*by).orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(name, F.sum(value).over(w).cast("decimal(38,2)"))
+
+
+def previous_period(df: DataFrame, value: str, name: str, order_by: str = "sales_month", by=()) -> DataFrame:
+    """``value`` of the previous row in ``order_by`` order (NULL on the first row of a group)."""
+    w = Window.partitionBy(*by).orderBy(order_by)
+    return df.withColumn(name, F.lag(value).over(w).cast("decimal(38,2)"))
+
+
+def period_growth(current, previous) -> F.Column:
+    """100 * (current - previous) / previous rounded once to 2 places; NULL if previous is NULL or 0."""
+    cur, prev = F.col(current), F.col(previous)
+    return round_ratio((cur - prev) * 100, prev)
+
+
 def growth_columns(monthly: DataFrame, by=()) -> DataFrame:
     """Running total, previous row's revenue and growth in percent over the month rows.
 
     The windows run over one row per month (per group), never over raw lines. Months
     without sales have no row, so the previous row may be an earlier month.
     """
-    w = Window.partitionBy(*by).orderBy("sales_month")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cur = F.col("monthly_net_revenue")
-    prev = F.lag(cur).over(w)
-    out = (monthly
-           .withColumn("cumulative_net_revenue", F.sum(cur).over(running).cast("decimal(38,2)"))
-           .withColumn("previous_month_revenue", prev.cast("decimal(38,2)")))
-    p = F.col("previous_month_revenue")
-    return out.withColumn("mom_growth_pct", round_ratio((cur - p) * 100, p))
+    out = running_total(monthly, "monthly_net_revenue", "cumulative_net_revenue", by=by)
+    out = previous_period(out, "monthly_net_revenue", "previous_month_revenue", by=by)
+    return out.withColumn("mom_growth_pct", period_growth("monthly_net_revenue", "previous_month_revenue"))
 
 
 def monthly_growth(fact: DataFrame, invalid=rules.INVALID_STATUSES) -> DataFrame:

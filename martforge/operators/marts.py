@@ -52,6 +52,12 @@ def sales_analysis(fact: DataFrame, customers: DataFrame, products: DataFrame,
     ).select(*SALES_ANALYSIS_COLUMNS)
 
 
+def publish_views(sales: DataFrame, kpis: DataFrame) -> None:
+    """Expose the two marts to SQL users as ``vw_sales_analysis`` and ``vw_customer_kpis``."""
+    sales.createOrReplaceTempView("vw_sales_analysis")
+    kpis.createOrReplaceTempView("vw_customer_kpis")
+
+
 def customer_activity(orders: DataFrame) -> DataFrame:
     """Per customer over all clean orders: order count, first and last order date."""
     return (orders.where(F.col("customer_id").isNotNull())

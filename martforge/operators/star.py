@@ -59,13 +59,19 @@ def date_span(orders: DataFrame) -> DataFrame:
     return orders.agg(F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date"))
 
 
-def dim_date(orders: DataFrame) -> DataFrame:
-    """Gap-free calendar from the first to the last order date, with a yyyymmdd key.
+def date_spine(orders: DataFrame) -> DataFrame:
+    """Every day from the first to the last order date, inclusive (no orders: no rows).
 
-    The span is one aggregate row, exploded with ``sequence``; no orders gives no rows.
+    The span is one aggregate row, exploded with ``sequence``; its size is bounded by
+    the calendar, not by the data.
     """
-    days = date_span(orders).select(
+    return date_span(orders).select(
         F.explode(F.sequence("first_date", "last_date", F.expr("interval 1 day"))).alias("full_date"))
+
+
+def dim_date(orders: DataFrame) -> DataFrame:
+    """Gap-free calendar from the first to the last order date, with a yyyymmdd key."""
+    days = date_spine(orders)
     return days.select(date_key("full_date").alias("date_id"), "full_date", *calendar_attributes())
 
 
