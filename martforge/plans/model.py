@@ -54,6 +54,27 @@ class SalesModel:
     def customer_kpis(self) -> DataFrame:
         return marts.customer_kpis(self.dim_customers, self.clean_orders, self.fact_sales, self.invalid)
 
+    @classmethod
+    def stored(cls, spark, root: str, invalid=rules.INVALID_STATUSES) -> "SalesModel":
+        """A model whose layers are the tables committed under ``root`` by a rebuild.
+
+        Reports then read stored, column-pruned Parquet instead of cleaning the feeds
+        again; the marts are the stored ones too.
+        """
+        from martforge.plans.ledger import Ledger
+        ledger = Ledger(spark, root)
+        m = cls(None, None, invalid)
+        current = ledger.current()
+        names = {"clean_orders": "clean_orders", "clean_order_items": "clean_items",
+                 "dim_customers": "dim_customers", "dim_products": "dim_products", "dim_date": "dim_date",
+                 "fact_sales": "fact_sales", "sales_analysis": "sales_analysis",
+                 "customer_kpis": "customer_kpis"}
+        for table, attr in names.items():
+            if table not in current:
+                raise KeyError(f"no committed version of {table} under {root}")
+            m.__dict__[attr] = spark.read.parquet(current[table]["path"])
+        return m
+
     def tables(self) -> dict[str, DataFrame]:
         """The eight model tables by name, in build order."""
         return {
