@@ -470,11 +470,14 @@ def monthly_revenue_forecast(spark, tables_dir):
 def cancellation_propensity(spark, tables_dir):
     """Cancel probability of each order from 2025-07-01 on, learned from earlier orders.
 
-    The area under the ROC curve on the scored orders is logged.
+    The area under the ROC curve on the scored orders is logged and published as the
+    one-row view ``cancellation_propensity_metrics`` (area_under_roc).
     """
     from martforge.operators.models import cancellation_propensity as run
     m = model(spark, tables_dir)
-    scores, _auc = run(m.clean_orders, m.clean_items)
+    scores, auc = run(m.clean_orders, m.clean_items)
+    spark.createDataFrame([(auc,)], "area_under_roc double").createOrReplaceTempView(
+        "cancellation_propensity_metrics")
     return scores
 
 
