@@ -14,22 +14,30 @@ from martforge.functions import round_ratio
 from martforge.operators.kpis import top_by_rank
 
 
-def measures() -> list[Column]:
-    """net_revenue, total_orders, avg_order_value and cancellation_rate as aggregate columns."""
-    net = F.sum("net_revenue").cast("decimal(38,2)")
-    orders = F.count_distinct("order_id")
-    invalid_orders = F.count_distinct(F.when(F.col("is_valid_sale") == 0, F.col("order_id")))
-    return [
+def measures_by(sales: DataFrame, by=()) -> DataFrame:
+    """net_revenue, total_orders, avg_order_value and cancellation_rate per ``by`` group.
+
+    Distinct orders are counted in two aggregation steps instead of with distinct
+    aggregates: first one row per (group, order) with its net revenue and whether it
+    is invalid, then one row per group. Both steps combine partially before their
+    shuffle, so no row is duplicated and a large group is pre-aggregated map-side.
+    """
+    by = list(by)
+    per_order = sales.groupBy(*by, "order_id").agg(
+        F.sum("net_revenue").alias("_net"),
+        F.max((F.col("is_valid_sale") == 0).cast("int")).alias("_bad"))
+    net = F.sum("_net").cast("decimal(38,2)")
+    orders = F.count("order_id")
+    return per_order.groupBy(*by).agg(
         net.alias("net_revenue"),
         orders.cast("bigint").alias("total_orders"),
         F.try_divide(net.cast("double"), orders.cast("double")).alias("avg_order_value"),
-        F.try_divide(invalid_orders.cast("double"), orders.cast("double")).alias("cancellation_rate"),
-    ]
+        F.try_divide(F.sum("_bad").cast("double"), orders.cast("double")).alias("cancellation_rate"))
 
 
 def executive_summary(sales: DataFrame) -> DataFrame:
     """The four dashboard cards over all sales lines, every status included."""
-    return sales.agg(*measures())
+    return measures_by(sales)
 
 
 def slice_sales(sales: DataFrame, segment=None, country=None, category=None, year=None,
@@ -49,7 +57,7 @@ def sliced_executive_summary(sales: DataFrame, segment=None, country=None, categ
 
 def sales_measures_by_group(sales: DataFrame, by=("country", "category")) -> DataFrame:
     """The four measures per distinct combination of the grouping columns (NULL is a group)."""
-    return sales.groupBy(*by).agg(*measures())
+    return measures_by(sales, by)
 
 
 def revenue_trend(sales: DataFrame) -> DataFrame:
