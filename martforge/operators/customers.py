@@ -61,9 +61,10 @@ def daily_revenue_calendar(calendar: DataFrame, fact: DataFrame,
                            invalid=rules.INVALID_STATUSES) -> DataFrame:
     """Total and valid net revenue and orders for every calendar day, zeros on days without lines."""
     valid_net = F.when(F.coalesce(~F.col("status").isin(*invalid), F.lit(True)), F.col("net_revenue"))
-    per_day = fact.groupBy("date_id").agg(
-        F.sum("net_revenue").alias("_net"), F.sum(valid_net).alias("_vnet"),
-        F.count_distinct("order_id").alias("_orders"))
+    per_order = fact.groupBy("date_id", "order_id").agg(
+        F.sum("net_revenue").alias("_net"), F.sum(valid_net).alias("_vnet"))
+    per_day = per_order.groupBy("date_id").agg(
+        F.sum("_net").alias("_net"), F.sum("_vnet").alias("_vnet"), F.count("order_id").alias("_orders"))
     zero = F.lit(0).cast("decimal(38,2)")
     return (calendar.select("date_id", "full_date").join(per_day, "date_id", "left")
             .select("date_id", "full_date",

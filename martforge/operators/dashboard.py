@@ -122,12 +122,14 @@ def kpi_reconciliation(revenue_totals: DataFrame, cancellation: DataFrame, aov:
     values, compared NULL-safely.
     """
     d = "decimal(38,2)"
-    measured = sales.agg(
-        F.sum("net_revenue").alias("m_net"),
-        F.count_distinct("order_id").alias("m_orders"),
-        F.count_distinct(F.when(F.col("is_valid_sale") == 0, F.col("order_id"))).alias("m_bad"),
-        F.sum(F.when(F.col("is_valid_sale") == 1, F.col("net_revenue"))).alias("v_net"),
-        F.count_distinct(F.when(F.col("is_valid_sale") == 1, F.col("order_id"))).alias("v_orders"))
+    per_order = sales.groupBy("order_id").agg(
+        F.sum("net_revenue").alias("_net"),
+        F.sum(F.when(F.col("is_valid_sale") == 1, F.col("net_revenue"))).alias("_vnet"),
+        F.max((F.col("is_valid_sale") == 1).cast("int")).alias("_valid"),
+        F.max((F.col("is_valid_sale") == 0).cast("int")).alias("_bad"))
+    measured = per_order.agg(
+        F.sum("_net").alias("m_net"), F.count("order_id").alias("m_orders"), F.sum("_bad").alias("m_bad"),
+        F.sum("_vnet").alias("v_net"), F.sum("_valid").alias("v_orders"))
 
     def side(df, label, pairs):
         rows = F.array(*[F.struct(F.lit(n).alias("check_name"), F.lit(label).alias("side"),
