@@ -65,19 +65,39 @@ def cancellation_rate(fact: DataFrame, invalid=rules.INVALID_STATUSES) -> DataFr
 
 
 def dense_rank_desc(df: DataFrame, value: str, rank_name: str, partition_by=()) -> DataFrame:
-    """Dense rank of ``value`` descending, computed on the distinct values only.
+    """Dense rank of ``value`` descending, joined back to every row (NULL values get no rank).
 
-    The number of distinct totals k satisfies k(k+1)/2 <= the grand total, so the
-    ranking window sees far fewer rows than there are products; the ranks are then
-    joined back on (partition, value).
+    Ranks are computed on the distinct values only. Within groups (``partition_by``)
+    a window does it. For one global ranking no single task sees all values: the
+    distinct values are range-partitioned in descending order, numbered within each
+    partition, and shifted by the number of values in the partitions before it, a
+    running sum over one row per partition.
     """
     keys = list(partition_by)
     distinct = df.select(*keys, value).where(F.col(value).isNotNull()).distinct()
-    w = Window.partitionBy(*keys).orderBy(F.col(value).desc())
-    ranks = distinct.withColumn(rank_name, F.dense_rank().over(w).cast("int"))
+    if keys:
+        w = Window.partitionBy(*keys).orderBy(F.col(value).desc())
+        ranks = distinct.withColumn(rank_name, F.dense_rank().over(w).cast("int"))
+    else:
+        ranks = global_dense_rank(distinct, value, rank_name)
     return df.join(ranks, keys + [value], "left")
 
 
+def global_dense_rank(distinct: DataFrame, value: str, rank_name: str) -> DataFrame:
+    """1-based rank of each distinct ``value``, largest first, without a single-partition window."""
+    parts = max(1, distinct.sparkSession.sparkContext.defaultParallelism)
+    ranged = (distinct.repartitionByRange(parts, F.col(value).desc())
+              .withColumn("_part", F.spark_partition_id()))
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(F.col(value).desc())))
+    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)))
+    return (local.join(offsets.select("_part", "_offset"), "_part")
+            .select(value, (F.col("_offset") + F.col("_local")).cast("int").alias(rank_name)))
+
+
 def product_totals(fact: DataFrame, products: DataFrame, invalid=rules.INVALID_STATUSES) -> DataFrame:
     """Valid units and net revenue per product, labelled with its current name and category.
 

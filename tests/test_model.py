@@ -152,3 +152,17 @@ def test_slicers(spark, slicers, orders):
     m = SalesModel(orders_df(spark, [order_row("1"), order_row("2", status="cancelled")]),
                    items_df(spark, [item_row("1", "1"), item_row("2", "2")]))
     assert dashboard.sliced_executive_summary(m.sales_analysis, **slicers).first()["total_orders"] == orders
+
+
+def test_distributed_dense_rank_matches_a_single_window(spark):
+    import random
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from martforge.operators.kpis import dense_rank_desc
+    rng = random.Random(7)
+    rows = [(i, rng.choice([None] + list(range(300)))) for i in range(5000)]
+    df = spark.createDataFrame(rows, "id long, v long").repartition(6)
+    got = dense_rank_desc(df, "v", "r").select("id", "r")
+    expected = df.select("id", F.when(F.col("v").isNotNull(),
+                                      F.dense_rank().over(Window.orderBy(F.col("v").desc_nulls_last()))).alias("r"))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
