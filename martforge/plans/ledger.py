@@ -32,6 +32,9 @@ class Ledger:
         self.spark = spark
         self.root = root
         self.path = os.path.join(root, "_ledger")
+        # Entries known to this writer: loaded once, then kept current by record().
+        # One writer per table is assumed; readers in other processes read storage.
+        self._current: dict[str, dict] | None = None
 
     def new_version_path(self, name: str, version: str) -> str:
         """A fresh folder for one attempt at writing ``name`` at ``version``."""
@@ -56,18 +59,24 @@ class Ledger:
 
     def record(self, name: str, version: str, path: str, row_count: int) -> None:
         """Append one committed version (a single small file)."""
-        row = Row(name=name, version=version, path=path, row_count=int(row_count),
-                  seq=time.time_ns())
-        self.spark.createDataFrame([row], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        self.record_many([(name, version, path, row_count)])
 
     def record_many(self, entries: list[tuple[str, str, str, int]]) -> None:
         """Append several committed versions (name, version, path, row_count) in one small file."""
         seq = time.time_ns()
         rows = [Row(name=n, version=v, path=p, row_count=int(c), seq=seq) for n, v, p, c in entries]
         self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        if self._current is not None:
+            for r in rows:
+                self._current[r["name"]] = {k: r[k] for k in ("version", "path", "row_count", "seq")}
 
     def current(self) -> dict[str, dict]:
         """Latest committed version per table name (one small row each)."""
+        if self._current is None:
+            self._current = self._load()
+        return dict(self._current)
+
+    def _load(self) -> dict[str, dict]:
         latest = (self.entries().groupBy("name")
                   .agg(F.max_by(F.struct("version", "path", "row_count", "seq"), "seq").alias("v"))
                   .select("name", "v.*"))
