@@ -43,3 +43,26 @@ def test_kpi_on_stored_fact_reads_only_needed_columns(spark, sf001, scratch):
     read_schema = scans[0].split("ReadSchema:")[1]
     assert "net_revenue" not in read_schema and "unit_price" not in read_schema
     assert "order_id" in read_schema and "quantity" in read_schema
+
+
+READ_ONLY_JOBS = [
+    "sales_analysis", "customer_kpis", "revenue_totals", "order_totals", "average_order_value",
+    "sales_volume", "cancellation_rate", "product_sales", "top_products", "top_products_by_category",
+    "monthly_growth", "monthly_growth_by_category", "executive_summary", "sliced_executive_summary",
+    "sales_measures_by_group", "revenue_trend", "revenue_by_segment", "category_month_matrix",
+    "units_by_product", "revenue_by_geography", "kpi_reconciliation", "customer_value_frequency",
+    "customer_detail", "new_customers_by_month", "segment_value_summary", "customer_order_sequence",
+    "daily_revenue_calendar", "staging_counts", "cleaning_counts", "imputed_email_count", "model_counts",
+    "primary_key_violations", "foreign_key_violations", "column_rule_violations", "orphan_order_items",
+    "orders_without_items", "approx_orders_by_month", "approx_customers_by_country",
+    "approx_order_value_quantiles", "late_arriving_rows", "repeated_loads", "product_price_history",
+]
+
+
+@pytest.mark.parametrize("name", READ_ONLY_JOBS)
+def test_no_cartesian_or_python_in_report_plans(spark, data_root, name):
+    import os
+    df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    plan = plan_of(df)
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert bad not in plan, f"{name} plans {bad}"
