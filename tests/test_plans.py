@@ -20,7 +20,8 @@ def test_no_python_udf(spark, sf001, name):
           "order_rejects": cleaning.order_rejects(m.stg_orders),
           "customer_order_sequence": customers.customer_order_sequence(m.clean_orders, m.fact_sales)}[name]
     plan = plan_of(df)
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in plan
 
 
 def test_dedup_limits_each_key_before_the_shuffle(spark, sf001):
