@@ -29,4 +29,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == before:
             break
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+    return stored(edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots), "components")

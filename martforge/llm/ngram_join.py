@@ -102,16 +102,16 @@ def possible_sets(sets: DataFrame) -> DataFrame:
     """``set_id`` and one ``row_key`` of each distinct set that could link to another one.
 
     If two sets link, the common ones of their shingles come early enough in both hash orders that
-    the kept hashes share at least ``1 + spare`` of the smaller set.
+    the kept hashes share at least ``1 + spare`` of the smaller set. Sets that only have exact copies
+    pass too; they are one set from here on.
     """
-    one_each = sets.where("n > 0").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
-    distinct = sets.join(one_each, ["set_id", "row_key"], "left_semi").dropDuplicates(["set_id"])
-    kept = distinct.select("set_id", "n", F.explode("smallest").alias("h"))
+    kept = sets.select("doc_no", F.explode("smallest").alias("h"))
     shared = kept.groupBy("h").count().where("count > 1").select("h")
+    hits = kept.join(shared, "h", "left_semi").groupBy("doc_no").agg(F.count("*").alias("hits"))
     smallest_partner = F.ceil(F.col("n") * MIN_PCT / 100)
-    enough = (kept.join(shared, "h", "left_semi").groupBy("set_id", "n").count()
-              .where(F.col("count") >= 1 + F.floor(smallest_partner / 20)))
-    return one_each.join(enough.select("set_id"), "set_id", "left_semi")
+    return (sets.select("doc_no", "n", "set_id", "row_key").join(hits, "doc_no")
+            .where(F.col("hits") >= 1 + F.floor(smallest_partner / 20))
+            .groupBy("set_id").agg(F.min("row_key").alias("row_key")))
 
 
 def families(sets: DataFrame) -> DataFrame:
@@ -249,8 +249,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     keyed, key = with_row_key(docs.withColumnRenamed(id_column, "doc_id"))
     keyed = keyed.select("doc_id", F.col(key).alias("row_key"), "text")
     sets = stored(keyed.select("doc_id", "row_key", summary("text").alias("s"))
-                  .select("doc_id", "row_key", "s.*"), "shingle-sets")
-    possible = possible_sets(sets)
+                  .select(F.monotonically_increasing_id().alias("doc_no"), "doc_id", "row_key", "s.*"),
+                  "shingle-sets")
+    # Stored, this table has a known size: where it is small, the join below moves no text.
+    possible = stored(possible_sets(sets), "possible-sets")
     full = (keyed.join(possible, "row_key").dropDuplicates(["set_id"])
             .select("set_id", shingles("text").alias("shingles")))
     groups = connected_components(link_sets(stored(full, "full-sets")))
