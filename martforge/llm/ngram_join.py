@@ -4,7 +4,8 @@ A document is the set of its distinct five-word shingles, and two documents link
 have a Jaccard similarity of at least 0.8. The join is exact:
 
 1. Equal sets are merged. Of two linked sets, a fixed share of their smallest shingle hashes must be
-   equal, so sets that share too few of theirs with anyone are alone.
+   equal, so sets that share too few of theirs with anyone are alone. So are sets with less than
+   four fifths of all their shingles in common with others.
 2. The rest are joined into families over shingles that linked sets must share, taking the corpus's
    frequent shingles last, so that a passage quoted everywhere does not tie unrelated texts together.
 3. Within a family, shingles are hashed into groups, and the counts per group make each set a point.
@@ -17,6 +18,7 @@ and only what is still apart after that is compared with all parts.
 """
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -114,6 +116,17 @@ def possible_sets(sets: DataFrame) -> DataFrame:
             .groupBy("set_id").agg(F.min("row_key").alias("row_key")))
 
 
+def dense_sets(sets: DataFrame) -> DataFrame:
+    """The sets that have at least ``least_overlap`` shingles in common with others."""
+    alone = (sets.select("set_id", F.explode("shingles").alias("h")).groupBy("h")
+             .agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
+             .groupBy("set_id").agg(F.count("*").alias("alone")))
+    size = F.size("shingles")
+    needed = F.ceil(size * MIN_PCT / 100)
+    return (sets.join(stored(alone, "lone-shingles"), "set_id", "left")
+            .where(size - F.coalesce("alone", F.lit(0)) >= needed).drop("alone"))
+
+
 def families(sets: DataFrame) -> DataFrame:
     """``set_id`` and ``family``: linked sets are always in one family; sets alone have none."""
     limit = sets.count() // FREQUENT_PARTS + 50
@@ -130,9 +143,12 @@ def families(sets: DataFrame) -> DataFrame:
             return np.concatenate([own[~last], own[last]])[:len(own) - least_overlap(len(own)) + 1]
         return pd.Series([first(own) for own in found], dtype=object)
 
-    keys = stored(sets.select("set_id", F.explode(must_share("shingles")).alias("h")), "shingle-keys")
-    lowest = keys.groupBy("h").agg(F.min("set_id").alias("b"), F.count("*").alias("c")).where("c > 1")
-    edges = keys.join(lowest, "h").select(F.col("set_id").alias("a"), "b").distinct()
+    # Linked sets differ in size by a factor of 1.25 at most, so they have a band or two in common.
+    band = F.floor(F.log(F.size("shingles")) / log(1.26))
+    banded = sets.select("set_id", F.explode(F.array(band, band + 1)).alias("band"), "shingles")
+    keys = stored(banded.select("set_id", "band", F.explode(must_share("shingles")).alias("h")), "shingle-keys")
+    lowest = keys.groupBy("h", "band").agg(F.min("set_id").alias("b"), F.count("*").alias("c")).where("c > 1")
+    edges = keys.join(lowest, ["h", "band"]).select(F.col("set_id").alias("a"), "b").distinct()
     return connected_components(edges).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
 
 
@@ -255,7 +271,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     possible = stored(possible_sets(sets), "possible-sets")
     full = (keyed.join(possible, "row_key").dropDuplicates(["set_id"])
             .select("set_id", shingles("text").alias("shingles")))
-    groups = connected_components(link_sets(stored(full, "full-sets")))
+    dense = stored(dense_sets(stored(full, "full-sets")), "dense-sets")
+    groups = connected_components(link_sets(dense))
     labelled = sets.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
     group = F.coalesce("component", "set_id")
     smallest = labelled.where("n > 0").groupBy(group.alias("group")).agg(F.min("doc_id").alias("lowest"))
