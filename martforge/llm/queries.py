@@ -5,10 +5,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import byte_bpe, decontamination, ngram_join, personal_data, quality_rules
+from martforge.llm import (byte_bpe, decontamination, licenses, ngram_join, passages, personal_data,
+                           quality_classifier, quality_rules, sharding)
 from martforge.llm.frames import documents
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+SHARDS = [f"shard-{number:03d}" for number in range(64)]
 
 
 def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,3 +61,26 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the size of its shingle set and its group of near duplicates."""
     return ngram_join.near_duplicates(documents(spark, tables_dir))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the quality score of a network trained on the labelled ones."""
+    docs = documents(spark, tables_dir)
+    network = quality_classifier.train_network(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return quality_classifier.score_quality(docs, network).withColumn(
+        "predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
+
+
+def shard_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its slot and one of 64 shards."""
+    return sharding.place_documents(documents(spark, tables_dir), SHARDS)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the license notices found in it."""
+    return licenses.scan_licenses(documents(spark, tables_dir))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of a document that an earlier document has too."""
+    return passages.repeated_passages(documents(spark, tables_dir))
