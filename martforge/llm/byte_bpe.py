@@ -27,7 +27,7 @@ from sentencepiece import sentencepiece_model_pb2
 # How the published vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FIRST_LETTER = 0x100  # byte b is written as the letter U+0100 + b
-REMEMBERED_PRE_TOKENS = 400_000
+REMEMBERED_PRE_TOKENS = 250_000
 TEXTS_AT_ONCE = 500
 
 
@@ -89,7 +89,7 @@ class Codec:
         return [np.frombuffer(ids, dtype=np.int32) for ids in packed]
 
     def decode(self, ids) -> bytes:
-        return b"".join([self.pieces[i] for i in ids])
+        return b"".join(map(self.pieces.__getitem__, ids))
 
 
 @lru_cache(maxsize=2)
@@ -130,8 +130,24 @@ def decoded_bytes(ids: Column, ranks: str) -> Column:
     return decode(ids)
 
 
-@F.pandas_udf(T.BinaryType())
-def packed_ids(arrays: pd.Series) -> pd.Series:
-    """Token ids as little-endian unsigned 32-bit integers, the layout of token files."""
-    return pd.Series([b"" if ids is None else np.asarray(ids, dtype="<u4").tobytes() for ids in arrays],
-                     dtype=object)
+ROUND_TRIP = T.StructType([T.StructField("packed_ids", T.BinaryType()), T.StructField("decoded", T.BinaryType())])
+
+
+def round_trip(text: Column, ranks: str) -> Column:
+    """Each text as a token file holds it, and what those tokens decode to.
+
+    ``packed_ids`` are little-endian unsigned 32-bit integers. Both are made in one pass, which moves
+    less data than ``token_ids`` and ``decoded_bytes`` one after the other. NULL gives no bytes.
+    """
+
+    @F.pandas_udf(ROUND_TRIP)
+    def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = codec(ranks)
+        for texts in batches:
+            rows = []
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                for ids in own.encode([text or "" for text in texts[at:at + TEXTS_AT_ONCE]]):
+                    rows.append((ids.astype("<u4").tobytes(), own.decode(ids.tolist())))
+            yield pd.DataFrame(rows, columns=ROUND_TRIP.names)
+
+    return convert(text)

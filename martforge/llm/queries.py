@@ -22,11 +22,9 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
     """Every document encoded to token ids and decoded again: token count and digests of both."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     ranks = byte_bpe.ship_ranks(spark, os.path.join(folder, RANK_FILE))
-    encoded = documents(spark, tables_dir).select("doc_id", byte_bpe.token_ids(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    done = documents(spark, tables_dir).select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("t"))
+    return done.select("doc_id", (F.octet_length("t.packed_ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("t.packed_ids", 256).alias("ids_sha256"), F.sha2("t.decoded", 256).alias("decoded_sha256"))
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
