@@ -38,11 +38,6 @@ def round_ratio(num, den, input_scale: int = 2, out_type: str = "decimal(18,2)")
     return F.when(d.isNotNull() & (d != 0), result)
 
 
-def cents_ratio(num, den) -> Column:
-    """Alias of :func:`round_ratio` for money divided by a count."""
-    return round_ratio(num, den)
-
-
 def date_key(c) -> Column:
     """Integer yyyymmdd key of a date."""
     c = F.col(c) if isinstance(c, str) else c

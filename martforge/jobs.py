@@ -293,24 +293,27 @@ def _file_lines(spark, tables_dir):
     return spark.read.parquet(table_path(tables_dir, "feed_file_lines"))
 
 
-def load_order_csv_files(spark, tables_dir):
-    """Parse the incoming orders files and append their rows to a staged orders table.
+def load_order_csv_files(spark, tables_dir, staged_path=None, mode="append"):
+    """Parse the incoming orders files, write their rows to a staged orders table, and return them.
 
-    The staged table is created under the shared work folder; the parsed rows are
-    returned as read back from it.
+    ``staged_path`` names an existing staged table: its rows stay with mode ``append``
+    and go with ``overwrite``. Without it the rows go to a new table under the shared
+    work folder.
     """
-    from martforge.sources.csv_lines import append_to_staged, order_rows
-    staged = new_work_dir(spark, "staged_order_feed")
-    append_to_staged(order_rows(_file_lines(spark, tables_dir)), staged)
-    return spark.read.parquet(staged)
+    from martforge.sources.csv_lines import order_rows, write_staged
+    rows = order_rows(_file_lines(spark, tables_dir))
+    staged = staged_path or new_work_dir(spark, "staged_order_feed")
+    write_staged(rows, staged, mode)
+    return rows if staged_path else spark.read.parquet(staged)
 
 
-def load_order_item_csv_files(spark, tables_dir):
-    """Parse the incoming order-line files and append their rows to a staged lines table."""
-    from martforge.sources.csv_lines import append_to_staged, order_item_rows
-    staged = new_work_dir(spark, "staged_order_item_feed")
-    append_to_staged(order_item_rows(_file_lines(spark, tables_dir)), staged)
-    return spark.read.parquet(staged)
+def load_order_item_csv_files(spark, tables_dir, staged_path=None, mode="append"):
+    """Parse the incoming order-line files and write their rows to a staged lines table, as above."""
+    from martforge.sources.csv_lines import order_item_rows, write_staged
+    rows = order_item_rows(_file_lines(spark, tables_dir))
+    staged = staged_path or new_work_dir(spark, "staged_order_item_feed")
+    write_staged(rows, staged, mode)
+    return rows if staged_path else spark.read.parquet(staged)
 
 
 def export_customer_kpis_csv(spark, tables_dir):
@@ -332,9 +335,21 @@ def load_exported_customer_kpis(spark, tables_dir):
 # --- rebuilds ---------------------------------------------------------------
 
 def rebuild_star_schema(spark, tables_dir, strict=False):
-    """Rebuild all eight model tables into a new output folder; one row per table written."""
+    """Rebuild all eight model tables; one row per table written.
+
+    Each input location has one output location, so a rerun replaces the earlier build.
+    """
     from martforge.plans.rebuild import rebuild_star_schema as rebuild
-    return rebuild(spark, *read_feeds(spark, tables_dir), new_work_dir(spark, "star_schema"), strict=strict)
+    return rebuild(spark, *read_feeds(spark, tables_dir), _output_of(spark, tables_dir, "star_schema"), strict=strict)
+
+
+def _output_of(spark, tables_dir, label):
+    """The output folder that belongs to an input location."""
+    import hashlib
+    import os
+    from martforge.plans.storage import shared_root
+    tag = hashlib.sha256(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    return os.path.join(shared_root(spark), "martforge", label, tag)
 
 
 def resume_rebuild_after_stop(spark, tables_dir, strict=False):
@@ -343,12 +358,8 @@ def resume_rebuild_after_stop(spark, tables_dir, strict=False):
     A rerun after a stop keeps every table already committed for the same feed
     contents and writes only the missing or stale ones.
     """
-    import hashlib
-    import os
     from martforge.plans.rebuild import resume_rebuild
-    from martforge.plans.storage import shared_root
-    tag = hashlib.sha256(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
-    out_root = os.path.join(shared_root(spark), "martforge", "resumable_star_schema", tag)
+    out_root = _output_of(spark, tables_dir, "resumable_star_schema")
     return resume_rebuild(spark, *read_feeds(spark, tables_dir), out_root, strict=strict)
 
 
@@ -408,10 +419,11 @@ def stream_order_feed_upsert(spark, tables_dir):
     import os
     from martforge.plans.upsert import ORDERS, UpsertTable
     from martforge.streaming.feed_upsert import start_feed_upsert
-    from martforge.streaming.sources import stream_order_feed
+    from martforge.schemas import ORDER_FEED_SCHEMA
+    from martforge.streaming.sources import stream_table
     root = new_work_dir(spark, "stream_orders")
     table = UpsertTable(spark, os.path.join(root, "table"), ORDERS)
-    rows = stream_order_feed(spark, tables_dir, file_glob="order_feed.parquet")
+    rows = stream_table(spark, tables_dir, "order_feed", ORDER_FEED_SCHEMA)
     _await(start_feed_upsert(rows, table, os.path.join(root, "checkpoint")))
     return table.clean()
 
@@ -421,22 +433,24 @@ def stream_order_item_feed_upsert(spark, tables_dir):
     import os
     from martforge.plans.upsert import ORDER_ITEMS, UpsertTable
     from martforge.streaming.feed_upsert import start_feed_upsert
-    from martforge.streaming.sources import stream_order_item_feed
+    from martforge.schemas import ORDER_ITEM_FEED_SCHEMA
+    from martforge.streaming.sources import stream_table
     root = new_work_dir(spark, "stream_items")
     table = UpsertTable(spark, os.path.join(root, "table"), ORDER_ITEMS)
-    rows = stream_order_item_feed(spark, tables_dir, file_glob="order_item_feed.parquet")
+    rows = stream_table(spark, tables_dir, "order_item_feed", ORDER_ITEM_FEED_SCHEMA)
     _await(start_feed_upsert(rows, table, os.path.join(root, "checkpoint")))
     return table.clean()
 
 
 def _streamed_mart(spark, tables_dir, spec):
     import os
+    from martforge.schemas import ORDER_FEED_SCHEMA, ORDER_ITEM_FEED_SCHEMA
     from martforge.streaming.marts import StreamedMart
-    from martforge.streaming.sources import stream_order_feed, stream_order_item_feed
+    from martforge.streaming.sources import stream_table
     root = new_work_dir(spark, f"stream_{spec.name}")
     mart = StreamedMart(spark, root, spec)
-    orders = stream_order_feed(spark, tables_dir, file_glob="order_feed.parquet")
-    items = stream_order_item_feed(spark, tables_dir, file_glob="order_item_feed.parquet")
+    orders = stream_table(spark, tables_dir, "order_feed", ORDER_FEED_SCHEMA)
+    items = stream_table(spark, tables_dir, "order_item_feed", ORDER_ITEM_FEED_SCHEMA)
     _await(mart.start(orders, items, os.path.join(root, "checkpoint")))
     return mart.result()
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martforge import rules
 from martforge.functions import round_ratio
 from martforge.operators.marts import is_valid_status, valid_sales
+from martforge.plans.storage import new_work_dir, write_parquet
 
 
 def revenue_totals(fact: DataFrame, invalid=rules.INVALID_STATUSES) -> DataFrame:
@@ -88,6 +89,8 @@ def global_dense_rank(distinct: DataFrame, value: str, rank_name: str) -> DataFr
     parts = max(1, distinct.sparkSession.sparkContext.defaultParallelism)
     ranged = (distinct.repartitionByRange(parts, F.col(value).desc())
               .withColumn("_part", F.spark_partition_id()))
+    # Ranks and offsets must see the same partitions, so both are taken from one stored copy.
+    ranged = write_parquet(ranged, new_work_dir(distinct.sparkSession, "ranked-values"))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(F.col(value).desc())))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -80,14 +80,15 @@ def line_revenue(quantity, unit_price, discount_pct) -> dict:
 
     With g = quantity * unit_price and d = g * discount_pct / 100 computed exactly,
     gross = round(g, 2), discount = round(d, 2), net = round(g - d, 2). Net can
-    therefore differ by a cent from gross minus discount.
+    therefore differ by a cent from gross minus discount. An amount too large for
+    decimal(18,2) becomes NULL, so that one impossible line cannot stop a whole job.
     """
     g = F.col(quantity).cast("decimal(10,0)") * F.col(unit_price)
     d = g * F.col(discount_pct) * F.lit(Decimal("0.01"))
     return {
-        "gross_revenue": F.round(g, 2).cast("decimal(18,2)"),
-        "discount_amount": F.round(d, 2).cast("decimal(18,2)"),
-        "net_revenue": F.round(g - d, 2).cast("decimal(18,2)"),
+        "gross_revenue": F.round(g, 2).try_cast("decimal(18,2)"),
+        "discount_amount": F.round(d, 2).try_cast("decimal(18,2)"),
+        "net_revenue": F.round(g - d, 2).try_cast("decimal(18,2)"),
     }
 
 

@@ -12,8 +12,9 @@ the order state, the line state and the mart together. Per batch:
 4. only those keys are recomputed from the states, and only the hash buckets of
    the mart that hold them are rewritten.
 
-A replayed batch recomputes the same keys from the same states, so a restart from
-the checkpoint ends with the same mart.
+The keys that a batch affects before its first state update are stored under the batch's
+number. A batch that is replayed after a stop no longer finds them in the states, which may
+have moved on, and takes them from there.
 """
 
 import os
@@ -27,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martforge.functions import is_blank, trim_spaces
 from martforge.operators import kpis, marts, star
 from martforge.plans.keyed import KeyedTable
+from martforge.plans.ledger import Ledger
 from martforge.plans.upsert import ORDER_ITEMS, ORDERS, UpsertTable
 from martforge.schemas import ORDER_FEED_SCHEMA, ORDER_ITEM_FEED_SCHEMA
 
@@ -62,6 +64,7 @@ class StreamedMart:
         self.spec = spec
         self.orders = UpsertTable(spark, os.path.join(root, "orders_state"), ORDERS, state_buckets)
         self.items = UpsertTable(spark, os.path.join(root, "items_state"), ORDER_ITEMS, state_buckets)
+        self.pending = Ledger(spark, os.path.join(root, "old_keys"))
         self.table = KeyedTable(spark, os.path.join(root, "output"), spec.key_cols, spec.buckets)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -70,20 +73,36 @@ class StreamedMart:
         o_keys = o_rows.where(~is_blank("order_id")).select(trim_spaces("order_id").alias("order_id"))
         i_keys = (i_rows.where(~is_blank("order_item_id"))
                   .select(trim_spaces("order_item_id").alias("order_item_id")))
+        i_orders = i_rows.where(~is_blank("order_id")).select(trim_spaces("order_id").alias("order_id"))
         orders_before, items_before = self.orders.clean(), self.items.clean()
+        old_lines = items_before.join(i_keys.distinct(), "order_item_id", "left_semi").select("order_id")
+        old_orders = o_keys.unionByName(i_orders).unionByName(old_lines).distinct()
+        old_keys = self._old_keys(batch_id, self.spec.affected(old_orders, orders_before, orders_before))
         self.orders.upsert(o_rows)
         self.items.upsert(i_rows)
         orders_after, items_after = self.orders.clean(), self.items.clean()
-        changed_lines = (items_before.select("order_item_id", "order_id")
-                         .unionByName(items_after.select("order_item_id", "order_id"))
-                         .join(i_keys.distinct(), "order_item_id", "left_semi"))
-        affected_orders = o_keys.unionByName(changed_lines.select("order_id")).distinct()
-        keys = self.spec.affected(affected_orders, orders_before, orders_after)
+        new_lines = items_after.join(i_keys.distinct(), "order_item_id", "left_semi").select("order_id")
+        new_orders = o_keys.unionByName(new_lines).distinct()
+        keys = old_keys.unionByName(self.spec.affected(new_orders, orders_after, orders_after)).distinct()
         self.table.replace(keys, self.spec.compute_for(keys, orders_after, items_after))
 
+    def _old_keys(self, batch_id: int, keys: DataFrame) -> DataFrame:
+        """The keys affected before the batch first ran: stored now, or by the run that was stopped."""
+        name = f"batch-{batch_id}"
+        if name not in self.pending.current():
+            path = self.pending.new_version_path(name, "1")
+            keys.write.parquet(path)
+            self.pending.record(name, "1", path, 0)
+        return self.pending.read(name)
+
     def result(self) -> DataFrame:
-        """The mart as of the last completed batch."""
-        return self.table.read()
+        """The mart as of the last completed batch; without rows before the first one."""
+        stored = self.table.read()
+        if stored is not None:
+            return stored
+        orders, items = self.orders.clean(), self.items.clean()
+        nothing = self.spec.affected(orders.select("order_id"), orders, orders).where(F.lit(False))
+        return self.spec.compute_for(nothing, orders, items)
 
     def start(self, orders: DataFrame, items: DataFrame, checkpoint: str,
               available_now: bool = True) -> StreamingQuery:

@@ -10,7 +10,7 @@ from martforge.operators import dashboard, kpis
 from martforge.plans.model import SalesModel
 from tests.builders import T0, item_row, items_df, order_row, orders_df
 
-# Two customers' complete order history, worked out by hand: quantity x price per line,
+# Two customers' complete order history, in the layout of a hand calculation: quantity x price per line,
 # the order's discount, and the expected customer mart values.
 GOLDEN_ORDERS = [
     # customer, order, date, status, discount, lines
