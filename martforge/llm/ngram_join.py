@@ -107,12 +107,15 @@ def possible_sets(sets: DataFrame) -> DataFrame:
     the kept hashes share at least ``1 + spare`` of the smaller set. Sets that only have exact copies
     pass too; they are one set from here on.
     """
-    kept = sets.select("doc_no", F.explode("smallest").alias("h"))
-    shared = kept.groupBy("h").count().where("count > 1").select("h")
-    hits = kept.join(shared, "h", "left_semi").groupBy("doc_no").agg(F.count("*").alias("hits"))
-    smallest_partner = F.ceil(F.col("n") * MIN_PCT / 100)
-    return (sets.select("doc_no", "n", "set_id", "row_key").join(hits, "doc_no")
-            .where(F.col("hits") >= 1 + F.floor(smallest_partner / 20))
+    alone = (sets.select("doc_no", F.explode("smallest").alias("h")).groupBy("h")
+             .agg(F.count("*").alias("n"), F.min("doc_no").alias("doc_no")).where("n = 1")
+             .groupBy("doc_no").agg(F.count("*").alias("alone")))
+    n = F.col("n")
+    smallest_partner = F.ceil(n * MIN_PCT / 100)
+    kept = F.least(n, n - smallest_partner + 1 + F.floor(n / 20))
+    hits = kept - F.coalesce("alone", F.lit(0))
+    return (sets.select("doc_no", "n", "set_id", "row_key").join(alone, "doc_no", "left")
+            .where(hits >= 1 + F.floor(smallest_partner / 20))
             .groupBy("set_id").agg(F.min("row_key").alias("row_key")))
 
 
