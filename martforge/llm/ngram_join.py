@@ -119,15 +119,20 @@ def possible_sets(sets: DataFrame) -> DataFrame:
             .groupBy("set_id").agg(F.min("row_key").alias("row_key")))
 
 
-def dense_sets(sets: DataFrame) -> DataFrame:
-    """The sets that have at least ``least_overlap`` shingles in common with others."""
-    alone = (sets.select("set_id", F.explode("shingles").alias("h")).groupBy("h")
-             .agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
-             .groupBy("set_id").agg(F.count("*").alias("alone")))
+def dense_sets(texts: DataFrame) -> DataFrame:
+    """``set_id`` and ``shingles`` of the sets with at least ``least_overlap`` shingles that others have too.
+
+    ``texts`` is dealt out by ``row_key``. The sets are made twice from it, once to count and once to
+    keep, because that is cheaper than storing them all and shuffling them to meet their counts.
+    """
+    sets = texts.select("row_key", "set_id", shingles("text").alias("shingles"))
+    alone = (sets.select("row_key", F.explode("shingles").alias("h")).groupBy("h")
+             .agg(F.count("*").alias("n"), F.min("row_key").alias("row_key")).where("n = 1")
+             .groupBy("row_key").agg(F.count("*").alias("alone")))
     size = F.size("shingles")
     needed = F.ceil(size * MIN_PCT / 100)
-    return (sets.join(stored(alone, "lone-shingles"), "set_id", "left")
-            .where(size - F.coalesce("alone", F.lit(0)) >= needed).drop("alone"))
+    return (sets.join(alone, "row_key", "left").where(size - F.coalesce("alone", F.lit(0)) >= needed)
+            .select("set_id", "shingles"))
 
 
 def families(sets: DataFrame) -> DataFrame:
@@ -217,45 +222,55 @@ def links_within(rows: DataFrame, *task: Column) -> DataFrame:
 
 
 def link_sets(sets: DataFrame) -> DataFrame:
-    """Links ``a, b`` between distinct sets that give the same components as all links would."""
-    sets = stored(sets.join(families(sets), "set_id"), "families")
-    sized = sets.groupBy("family").agg(F.sum(F.size("shingles")).alias("total"))
-    bins = (sized.agg(F.sum("total")).first()[0] or 0) // TASK_SHINGLES + 1
-    sized = sized.withColumn("parts", F.floor(F.col("total") / TASK_SHINGLES) + 1)
-    rows = (sets.join(sized, "family").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
-            .withColumn("label", F.col("set_id")).withColumn("seeks", F.lit(True)))
+    """Links ``a, b`` between distinct sets that give the same components as all links would.
+
+    Tasks are planned on ids and sizes; the shingles join in last.
+    """
+    sizes = sets.select("set_id", F.size("shingles").alias("size"))
+    members = stored(families(sets).join(sizes, "set_id"), "families")
+    totals = members.groupBy("family").agg(F.sum("size").alias("total"))
+    bins = (members.agg(F.sum("size")).first()[0] or 0) // TASK_SHINGLES + 1
+    parts = F.floor(F.col("total") / TASK_SHINGLES) + 1
+    placed = (members.join(totals.select("family", parts.alias("parts")), "family")
+              .withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")))
+    rows = stored(sets.join(placed, "set_id"), "placed-sets")
     alone = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("family"), F.lit(bins)))
-    links = links_within(rows, alone, F.when(F.col("parts") > 1, F.col("family")), F.col("part"))
+    links = links_within(rows.withColumn("label", F.col("set_id")).withColumn("seeks", F.lit(True)),
+                         alone, F.when(F.col("parts") > 1, F.col("family")), F.col("part"))
 
     split = rows.where("parts > 1")
     if split.isEmpty():
         return links
 
-    def labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
+    def labelled(links: DataFrame) -> DataFrame:
         found = connected_components(links).select(F.col("node").alias("set_id"), "component")
-        return (rows.join(found, "set_id", "left")
+        return (split.drop("shingles").join(found, "set_id", "left")
                 .withColumn("label", F.coalesce("component", "set_id")).drop("component"))
 
+    def with_loads(chosen: DataFrame) -> DataFrame:
+        loads = chosen.groupBy("family").agg((F.floor(F.sum("size") / TASK_SHINGLES) + 1).alias("loads"))
+        return chosen.join(loads, "family")
+
+    def links_among(chosen: DataFrame, *task: Column) -> DataFrame:
+        return links_within(chosen.join(split.select("set_id", "shingles"), "set_id"), *task)
+
     # One member per component and part, spread over as many tasks as they need.
-    split = labelled(split, links)
-    members = split.groupBy("family", "part", "label").agg(F.min("set_id").alias("set_id"))
-    heads = split.join(members.select("set_id"), "set_id", "left_semi")
-    loads = heads.groupBy("family").agg((F.floor(F.sum(F.size("shingles")) / TASK_SHINGLES) + 1).alias("loads"))
-    heads = heads.join(loads, "family")
-    links = links.union(links_within(heads, F.col("family"), F.pmod(F.xxhash64("label"), "loads")))
+    heads = (labelled(links).groupBy("family", "part", "label")
+             .agg(F.min("set_id").alias("set_id"), F.min_by("size", "set_id").alias("size"))
+             .withColumn("seeks", F.lit(True)))
+    links = links.union(links_among(with_loads(heads), F.col("family"), F.pmod(F.xxhash64("label"), "loads")))
 
     # Sets outside their family's largest component are compared with every part of the family.
-    split = stored(labelled(split.drop("label"), links), "split-families")
-    main = (split.groupBy("family", "label").count().groupBy("family")
+    marked = stored(labelled(links), "split-families")
+    main = (marked.groupBy("family", "label").count().groupBy("family")
             .agg(F.max_by("label", F.struct("count", "label")).alias("main")))
-    apart = split.join(main, "family").where("label <> main").drop("main")
-    loads = apart.groupBy("family").agg((F.floor(F.sum(F.size("shingles")) / TASK_SHINGLES) + 1).alias("loads"))
-    apart = apart.join(loads, "family").withColumn("load", F.pmod(F.xxhash64("set_id"), "loads"))
+    apart = with_loads(marked.join(main, "family").where("label <> main").drop("main"))
+    loads = apart.select("family", "loads").distinct()
     numbers = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    seeking = apart.withColumn("part", numbers("parts")).drop("loads")
-    waiting = (split.join(loads, "family").withColumn("load", numbers("loads")).drop("loads")
-               .withColumn("seeks", F.lit(False)))
-    return links.union(links_within(seeking.unionByName(waiting), F.col("family"), F.col("part"), F.col("load")))
+    seeking = (apart.withColumn("load", F.pmod(F.xxhash64("set_id"), "loads"))
+               .withColumn("part", numbers("parts")).withColumn("seeks", F.lit(True)))
+    waiting = marked.join(loads, "family").withColumn("load", numbers("loads")).withColumn("seeks", F.lit(False))
+    return links.union(links_among(seeking.unionByName(waiting), F.col("family"), F.col("part"), F.col("load")))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -265,16 +280,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     Documents without words link to nothing and are their own component. Rows that repeat a text are
     linked; a NULL id is never the smallest unless all ids of the component are NULL.
     """
-    keyed, key = with_row_key(docs.withColumnRenamed(id_column, "doc_id"))
-    keyed = keyed.select("doc_id", F.col(key).alias("row_key"), "text")
+    keyed = docs.withColumnRenamed(id_column, "doc_id").select(
+        "doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
     sets = stored(keyed.select("doc_id", "row_key", summary("text").alias("s"))
                   .select(F.monotonically_increasing_id().alias("doc_no"), "doc_id", "row_key", "s.*"),
                   "shingle-sets")
-    # Stored, this table has a known size: where it is small, the join below moves no text.
-    possible = stored(possible_sets(sets), "possible-sets")
-    full = (keyed.join(possible, "row_key").dropDuplicates(["set_id"])
-            .select("set_id", shingles("text").alias("shingles")))
-    dense = stored(dense_sets(stored(full, "full-sets")), "dense-sets")
+    # A merge join at every size: it deals texts out by row key, and the next steps build on that.
+    possible = stored(possible_sets(sets), "possible-sets").hint("merge")
+    texts = (keyed.where("text IS NOT NULL").join(possible, "row_key")
+             .dropDuplicates(["row_key"]))
+    dense = stored(dense_sets(texts), "dense-sets")
     groups = connected_components(link_sets(dense))
     labelled = sets.join(groups.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
     group = F.coalesce("component", "set_id")
