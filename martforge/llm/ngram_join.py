@@ -101,7 +101,7 @@ def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def possible_sets(sets: DataFrame) -> DataFrame:
-    """``set_id`` and one ``row_key`` of each distinct set that could link to another one.
+    """``set_id``, size ``n`` and one ``row_key`` of each distinct set that could link to another one.
 
     If two sets link, the common ones of their shingles come early enough in both hash orders that
     the kept hashes share at least ``1 + spare`` of the smaller set. Sets that only have exact copies
@@ -116,23 +116,21 @@ def possible_sets(sets: DataFrame) -> DataFrame:
     hits = kept - F.coalesce("alone", F.lit(0))
     return (sets.select("doc_no", "n", "set_id", "row_key").join(alone, "doc_no", "left")
             .where(hits >= 1 + F.floor(smallest_partner / 20))
-            .groupBy("set_id").agg(F.min("row_key").alias("row_key")))
+            .groupBy("set_id", "n").agg(F.min("row_key").alias("row_key")))
 
 
 def dense_sets(texts: DataFrame) -> DataFrame:
     """``set_id`` and ``shingles`` of the sets with at least ``least_overlap`` shingles that others have too.
 
-    ``texts`` is dealt out by ``row_key``. The sets are made twice from it, once to count and once to
-    keep, because that is cheaper than storing them all and shuffling them to meet their counts.
+    ``texts`` is dealt out by ``row_key``, so the counts meet the texts without another shuffle. Sets
+    that pass are made a second time, which is cheaper than storing all sets and shuffling them.
     """
-    sets = texts.select("row_key", "set_id", shingles("text").alias("shingles"))
-    alone = (sets.select("row_key", F.explode("shingles").alias("h")).groupBy("h")
+    alone = (texts.select("row_key", F.explode(shingles("text")).alias("h")).groupBy("h")
              .agg(F.count("*").alias("n"), F.min("row_key").alias("row_key")).where("n = 1")
              .groupBy("row_key").agg(F.count("*").alias("alone")))
-    size = F.size("shingles")
-    needed = F.ceil(size * MIN_PCT / 100)
-    return (sets.join(alone, "row_key", "left").where(size - F.coalesce("alone", F.lit(0)) >= needed)
-            .select("set_id", "shingles"))
+    needed = F.ceil(F.col("n") * MIN_PCT / 100)
+    return (texts.join(alone, "row_key", "left").where(F.col("n") - F.coalesce("alone", F.lit(0)) >= needed)
+            .select("set_id", shingles("text").alias("shingles")))
 
 
 def families(sets: DataFrame) -> DataFrame:
