@@ -2,42 +2,51 @@
 
 Prose compresses within a narrow band that depends on its length. A text far below the band
 repeats itself (templates, loops, keyword lists); a text far above it is close to random
-(encoded data, dumps). Each text is compressed with zstandard as a whole and in fixed chunks, so
-that a long document cannot hide bad stretches behind good ones.
+(encoded data, dumps). Where the band lies is measured on the documents themselves, for each length.
+Each text is compressed with zstandard as a whole and in fixed chunks, so that a long document
+cannot hide bad stretches behind good ones.
 """
 
 from collections import Counter
 from collections.abc import Iterator
+from math import inf
 
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martforge.llm.frames import free_name
+from martforge.llm.frames import free_name, stored
 
 MIN_WORDS = 50
 MAX_REPEATED_WORDS_PCT = 50
 CHUNK_BYTES = 4096
 MAX_BAD_CHUNKS_PCT = 20
-# Smallest size in bytes, and the compressed-to-raw ratios accepted from that size on. Shorter
-# texts carry more of the format's fixed cost and less to repeat, so their limits are wider.
+# Smallest size in bytes, and the widest range of compressed-to-raw ratios accepted from that size
+# on, whatever the other documents are like. Shorter texts carry more of the format's fixed cost and
+# less to repeat, so their limits are wider.
 RATIO_BANDS = [
     (128, 0.30, 1.10),
     (512, 0.28, 0.90),
     (2048, 0.25, 0.75),
     (16384, 0.22, 0.70),
 ]
+# Limits measured per half power of two in length: how far a ratio may lie from the median, in
+# distances from the median to the upper quartile. Repetitive texts are common enough to stretch the
+# lower quartile. Ratios within a few percent of the median always pass.
+BANDS = 64
+LEAST_PIECES = 30
+SPREADS_BELOW = 3.7
+SPREADS_ABOVE = 6
+ALWAYS_WITHIN = 0.05
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
 
 MEASURES = T.StructType(
     [T.StructField(name, T.LongType()) for name in (
-        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_bytes",
-        "n_chunks", "n_repetitive_chunks", "n_random_chunks")]
-    + [T.StructField("ratio", T.DoubleType()), T.StructField("repetitive", T.BooleanType()),
-       T.StructField("random", T.BooleanType())])
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_bytes")]
+    + [T.StructField("ratio", T.DoubleType()), T.StructField("chunk_ratios", T.ArrayType(T.DoubleType()))])
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -53,12 +62,6 @@ def repeated_words(words: list[bytes]) -> int:
     return sum(inside)
 
 
-def band(size: int) -> tuple[float, float] | None:
-    """The accepted ratios for a piece of ``size`` bytes; None if it is too short to judge."""
-    fitting = [(low, high) for least, low, high in RATIO_BANDS if size >= least]
-    return fitting[-1] if fitting else None
-
-
 def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     """All of ``MEASURES`` for one text; NULL counts as an empty text."""
     text = text or ""
@@ -66,21 +69,16 @@ def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     words = raw.split()  # bytes split on ASCII white space only
     lines = [line for line in raw.split(b"\n") if line.strip()]
 
-    def judge(piece: bytes) -> tuple[float, bool, bool]:
-        limits = band(len(piece))
-        if limits is None:
-            return 0.0, False, False
-        ratio = len(compressor.compress(piece)) / len(piece)
-        return ratio, ratio < limits[0], ratio > limits[1]
-
-    ratio, too_low, too_high = judge(raw)
-    chunks = [judge(raw[at:at + CHUNK_BYTES]) for at in range(0, len(raw), CHUNK_BYTES)]
-    low, high = sum(c[1] for c in chunks), sum(c[2] for c in chunks)
-    allowed = MAX_BAD_CHUNKS_PCT * len(chunks)
+    def ratio(piece: bytes) -> float:
+        """0 for a piece too short to judge."""
+        return len(compressor.compress(piece)) / len(piece) if len(piece) >= RATIO_BANDS[0][0] else 0.0
+
+    whole = ratio(raw)
+    chunks = ([ratio(raw[at:at + CHUNK_BYTES]) for at in range(0, len(raw), CHUNK_BYTES)]
+              if len(raw) > CHUNK_BYTES else [whole] * bool(raw))
     return (len(words), len(text) - sum(map(text.count, WHITE_SPACE)),
             len(raw) - len(raw.translate(None, SYMBOLS)), len(lines) - len(set(lines)),
-            repeated_words(words), len(raw), len(chunks), low, high, ratio,
-            too_low or 100 * low > allowed, too_high or 100 * high > allowed)
+            repeated_words(words), len(raw), whole, chunks)
 
 
 @F.pandas_udf(MEASURES)
@@ -90,6 +88,63 @@ def text_measures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([measure(text, compressor) for text in texts], columns=MEASURES.names)
 
 
+def fails_base_rules(m: Column) -> Column:
+    return ((m["n_words"] < MIN_WORDS)
+            | (100 * m["n_repeat_words"] > MAX_REPEATED_WORDS_PCT * m["n_words"]))
+
+
+def band(size: Column) -> Column:
+    """The length band of a piece: two for each power of two."""
+    return F.floor(2 * F.log2(size + 0.5)).cast("int")
+
+
+def chunks(m: Column) -> Column:
+    """Length band and ratio of each chunk; only the last can be shorter than the others."""
+    last = F.size(m["chunk_ratios"]) - 1
+    return F.transform(m["chunk_ratios"], lambda ratio, at: F.struct(
+        band(F.when(at < last, CHUNK_BYTES).otherwise(m["n_bytes"] - CHUNK_BYTES * last)).alias("band"),
+        ratio.alias("ratio")))
+
+
+def ratio_limits(measured: DataFrame) -> list[tuple[float, float]]:
+    """The lowest and highest accepted ratio of each length band.
+
+    ``measured`` has ``text_hash`` and the measures ``m`` of each document. Whole texts and chunks
+    count alike, copies of a text once, and texts that fail the base rules not at all. Bands of few
+    pieces keep the widest limits; long texts are still held to the limits of their chunks.
+    """
+    m = F.col("m")
+    whole = F.array(F.struct(band(m["n_bytes"]).alias("band"), m["ratio"].alias("ratio")))
+    pieces = F.when(F.size(m["chunk_ratios"]) > 1, F.concat(whole, chunks(m))).otherwise(whole)
+    counted = (measured.where(~fails_base_rules(m)).select("text_hash", F.posexplode(pieces).alias("at", "piece"))
+               .select("text_hash", "at", "piece.*").where("ratio > 0").distinct()
+               .groupBy("band", F.round("ratio", 3).alias("ratio")).agg(F.count("*").alias("n")))
+    usual = {row["band"]: row["q"] for row in counted.groupBy("band").agg(
+        F.sum("n").alias("n"), F.percentile("ratio", F.array(F.lit(0.5), F.lit(0.75)), F.col("n")).alias("q"))
+        .where(F.col("n") >= LEAST_PIECES).collect()}
+    limits = []
+    for at in range(BANDS):
+        low, high = next(((low, high) for least, low, high in reversed(RATIO_BANDS) if 2 ** (at / 2) >= least), (0.0, inf))
+        if at in usual:
+            median, upper = usual[at]
+            low = max(low, median - max(SPREADS_BELOW * (upper - median), ALWAYS_WITHIN * median))
+            high = min(high, median + max(SPREADS_ABOVE * (upper - median), ALWAYS_WITHIN * median))
+        limits.append((low, high))
+    return limits
+
+
+def judged(m: Column, limits: list[tuple[float, float]]) -> dict[str, Column]:
+    """Chunk counts and verdicts for the measures ``m`` of a document."""
+    lows, highs = (F.array(*map(F.lit, side)) for side in zip(*limits))
+    too_low = lambda at, ratio: (ratio > 0) & (ratio < F.get(lows, at))
+    too_high = lambda at, ratio: ratio > F.get(highs, at)
+    count = lambda test: F.size(F.filter(chunks(m), lambda c: test(c["band"], c["ratio"]))).cast("long")
+    n_chunks = F.size(m["chunk_ratios"]).cast("long")
+    wrong = lambda test: test(band(m["n_bytes"]), m["ratio"]) | (100 * count(test) > MAX_BAD_CHUNKS_PCT * n_chunks)
+    return {"n_chunks": n_chunks, "n_repetitive_chunks": count(too_low), "n_random_chunks": count(too_high),
+            "ratio": m["ratio"], "repetitive": wrong(too_low), "random": wrong(too_high)}
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, the text measures, ``base_failed`` and ``kept``.
 
@@ -98,17 +153,20 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     the compression bands find them repetitive or random. NULL and empty texts have no words and
     fail. Repeated rows are judged one by one; other columns are not read.
     """
-    judged = docs.select("doc_id", text_measures("text").alias("measured")).select("doc_id", "measured.*")
-    failed = ((F.col("n_words") < MIN_WORDS)
-              | (100 * F.col("n_repeat_words") > MAX_REPEATED_WORDS_PCT * F.col("n_words")))
-    return (judged.withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & ~F.col("repetitive") & ~F.col("random")))
+    measured = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text_measures("text").alias("m")),
+                      "text-measures")
+    m = F.col("m")
+    return (measured.select("doc_id", *[m[name].alias(name) for name in MEASURES.names[:6]],
+                            *[c.alias(name) for name, c in judged(m, ratio_limits(measured)).items()],
+                            fails_base_rules(m).alias("base_failed"))
+            .withColumn("kept", ~F.col("base_failed") & ~F.col("repetitive") & ~F.col("random")))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns."""
+    limits = ratio_limits(docs.select(F.xxhash64("text").alias("text_hash"), text_measures("text").alias("m")))
     name = free_name(docs, "measured")
     m = F.col(name)
-    good = ((m["n_words"] >= MIN_WORDS) & ~m["repetitive"] & ~m["random"]
-            & (100 * m["n_repeat_words"] <= MAX_REPEATED_WORDS_PCT * m["n_words"]))
-    return docs.withColumn(name, text_measures("text")).where(good).drop(name)
+    verdict = judged(m, limits)
+    return (docs.withColumn(name, text_measures("text"))
+            .where(~fails_base_rules(m) & ~verdict["repetitive"] & ~verdict["random"]).drop(name))

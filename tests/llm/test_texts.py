@@ -8,7 +8,7 @@ import re
 import pytest
 import tiktoken
 
-from martforge.llm import byte_bpe, licenses, personal_data, queries
+from martforge.llm import byte_bpe, licenses, personal_data, quality_rules, queries
 
 DOCS = "doc_id long, text string"
 ODD = [(900, None), (901, ""), (902, " \n\t"), (903, "a" * 50000), (904, "the same " * 9000), (905, "x y"), (905, "x y"), (None, "q")]
@@ -32,6 +32,21 @@ def test_quality_statistics_and_bands(spark, table):
     assert rows[900]["n_words"] == rows[902]["n_words"] == 0 and not rows[900]["kept"]
 
 
+@pytest.mark.parametrize("n_words", [150, 600, 6000])
+def test_bands_reject_what_the_base_rules_pass(spark, n_words):
+    # Made-up prose and keyword lists.
+    chance = random.Random(7)
+    word = lambda: "".join(chance.choice("eaotinshrdlu") for _ in range(chance.randrange(2, 8)))
+    common = [word() for _ in range(400)]
+    prose = lambda: " ".join(chance.choice(common) if chance.random() < 0.5 else word() for _ in range(n_words))
+    keywords = lambda: " ".join(chance.choice(common[:40]) for _ in range(n_words))
+    docs = spark.createDataFrame([(i, prose()) for i in range(100)] + [(i, keywords()) for i in range(100, 105)], DOCS)
+    rows = by_id(quality_rules.judge_quality(docs).collect())
+    assert not any(row["base_failed"] for row in rows.values())
+    assert {i for i, row in rows.items() if row["kept"]} == set(range(100))
+    assert {row["doc_id"] for row in quality_rules.keep_good_documents(docs).collect()} == set(range(100))
+
+
 def test_encoding_equals_the_rank_based_tokenizer(spark, table):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
