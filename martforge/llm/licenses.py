@@ -1,14 +1,16 @@
 """License notices in texts, recognised by conditional compression.
 
-A line that speaks of licensing is compressed with zstandard alone, and again with each known notice
-as a raw dictionary. The notice that shrinks it most is the likeliest source. Its wording is then
-compared word by word: a line counts only if few words differ and no number does, because one digit
-may be all that tells two licenses apart.
+Lines that speak of licensing are compared with the usual wordings of known notices. A line may be a
+piece of a notice, or hold notices among other words: then each is cut out where it aligns best with
+a wording. What is left is compressed with zstandard alone, and again with the notice as a raw
+dictionary, which must shrink it. Few words may differ, and no name or number, because one digit may
+be all that tells two licenses apart.
 """
 
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 import zstandard
@@ -21,6 +23,14 @@ CUES = re.compile(r"licen[sc]|copyright|public domain|creative commons|\bCC[ -](
 MIN_REDUCTION = 0.15
 MAX_DIFFERENT_PCT = 25
 RUNNERS_UP = 3
+LONG_QUOTE = 8  # words in common that tell a notice without its license's name
+NEAR_CUE = 250  # characters looked at around each cue; more than any wording has
+REMEMBERED_PLACES = 10_000
+WORD = re.compile(r"\d+(?:\.\d+)*(?![^\W_])|[^\W_]+")
+VERSION_BEHIND = re.compile(r"[ ,(]*(?:v(?:ersion|\.)? *)?\d{1,2}(?!\d)", re.IGNORECASE)
+# Besides numbers, words that tell one license from another.
+NAMES = frozenset("mit apache gnu lesser affero bsd mozilla cc cc0 by nc nd sa attribution sharealike noncommercial "
+                  "noderivatives".split())
 
 # Usual wording of notices, by SPDX identifier.
 NOTICES = {
@@ -70,42 +80,116 @@ def different_words(line: list[str], notice: list[str]) -> tuple[int, bool]:
     return max(len(extra), len(skipped)), any(w.isdigit() or len(w) == 2 for w in extra + skipped)
 
 
+def placed_words(text: str) -> list[tuple[str, int, int]]:
+    """Words in lower case with start and end. A version number is one word, and 2.0 equals 2."""
+    return [(re.sub(r"(?<=\d)(\.0)+$", "", m.group().lower()), m.start(), m.end()) for m in WORD.finditer(text)]
+
+
+def telling(word: str) -> bool:
+    return word[0].isdigit() or word in NAMES
+
+
+def best_stretch(words: list[str], wording: list[str]) -> tuple[int, int, int, int] | None:
+    """Where a wording aligns best: start and end in ``words``, equal words, and different words.
+
+    Names and numbers are never skipped, and the stretch must have all of the wording's.
+    """
+    names = [j for j, word in enumerate(wording) if telling(word)]
+    none = (0, 0, 0, 0, 0)  # score, start in the words, start in the wording, equal and different words
+    best, found, above = 0, None, [none] * (len(wording) + 1)
+    for i, word in enumerate(words):
+        row = [none]
+        for j, other in enumerate(wording):
+            if word == other:
+                score, x, y, same, different = above[j] if above[j][0] else (0, i, j, 0, 0)
+                cell = (score + 1, x, y, same + 1, different)
+                whole = not names or (cell[2] <= names[0] and j >= names[-1])
+                if whole and cell[0] > best:
+                    best, found = cell[0], (cell[1], i + 1, cell[3], cell[4])
+            else:
+                steps = [] if telling(word) else [above[j + 1]]
+                if not telling(other):
+                    steps += [row[j]] if telling(word) else [row[j], above[j]]
+                score, x, y, same, different = max(steps, default=none)
+                cell = (score - 1, x, y, same, different + 1) if score > 1 else none
+            row.append(cell)
+        above = row
+    return found if found and (names or found[2] >= LONG_QUOTE) else None
+
+
 class Recogniser:
     def __init__(self, notices: dict[str, str]):
         self.alone = zstandard.ZstdCompressor(level=3)
-        self.notices = [(name, words_of(text), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for name, text in notices.items()]
+        self.notices = {name: (words_of(text), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
+            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for name, text in notices.items()}
+        self.wordings = [(name, [word for word, _, _ in placed_words(sentence)])
+                         for name, text in notices.items() for sentence in re.split(r"(?<=[a-z\d]{2})\. |(?<=\d)\. ", text)]
+        self.notices_near = lru_cache(REMEMBERED_PLACES)(self.notices_in)
+
+    def reduction(self, text: str, name: str) -> float:
+        """The share by which a notice shrinks a text."""
+        raw = text.encode()
+        return 1 - len(self.notices[name][1].compress(raw)) / len(self.alone.compress(raw))
 
     def recognise(self, line: str) -> tuple[str, float, int] | None:
-        """The license of a line, how much its notice shrank the line, and how many words differ."""
-        raw, words = line.encode(), words_of(line)
-        size = len(self.alone.compress(raw))
-        ranked = sorted(((1 - len(given.compress(raw)) / size, name, notice) for name, notice, given in self.notices),
-                        key=lambda r: (-r[0], r[1]))
+        """The license of a line that is a piece of a notice, how much it shrank, and how many words differ."""
+        words = words_of(line)
+        ranked = sorted((-self.reduction(line, name), name) for name in self.notices)
         confirmed = []
-        for reduction, name, notice in ranked[:RUNNERS_UP]:
-            different, decisive = different_words(words, notice)
-            if reduction >= MIN_REDUCTION and not decisive and 100 * different <= MAX_DIFFERENT_PCT * len(words):
-                confirmed.append((different, -reduction, name))
+        for reduction, name in ranked[:RUNNERS_UP]:
+            different, decisive = different_words(words, self.notices[name][0])
+            if -reduction >= MIN_REDUCTION and not decisive and 100 * different <= MAX_DIFFERENT_PCT * len(words):
+                confirmed.append((different, reduction, name))
         if not confirmed:
             return None
         different, reduction, name = min(confirmed)
         return name, -reduction, different
 
+    def notices_in(self, text: str) -> list[tuple]:
+        """The clearest notice among other words, and any before it, as rows of ``FOUND`` in order."""
+        if not CUES.search(text):
+            return []
+        placed = placed_words(text)
+        words, choices = [word for word, _, _ in placed], []
+        present = set(words)
+        for name, wording in self.wordings:
+            if not present.issuperset(filter(telling, wording)) or not (found := best_stretch(words, wording)):
+                continue
+            first, last, same, different = found
+            start, end = placed[first][1], placed[last - 1][2]
+            if (same > 1 and 100 * different <= MAX_DIFFERENT_PCT * (same + different) and CUES.search(text, start, end)
+                    and not VERSION_BEHIND.match(text, end)
+                    and (reduction := self.reduction(text[start:end], name)) >= MIN_REDUCTION):
+                choices.append((different - same, -reduction, name, start, end, different))
+        if not choices:
+            return []
+        _, reduction, name, start, end, different = min(choices)
+        return [*self.notices_in(text[:start]), (name, start, end, -reduction, different)]
+
     def scan(self, text: str | None) -> list[tuple]:
         found, start = [], 0
         for line in (text or "").split("\n"):
-            if CUES.search(line) and (result := self.recognise(line)):
+            cue = CUES.search(line)
+            if cue and len(line) <= 2 * NEAR_CUE and (result := self.recognise(line)):
                 found.append((result[0], start, start + len(line), result[1], result[2]))
+                cue = None
+            done = 0
+            while cue:
+                first, last = max(cue.start() - NEAR_CUE, done), line.find(" ", cue.end() + NEAR_CUE)
+                near = self.notices_near(line[first:last if last >= 0 else len(line)])
+                found += [(name, start + first + s, start + first + e, *rest) for name, s, e, *rest in near]
+                done = first + near[-1][2] if near else done
+                cue = CUES.search(line, max(done, cue.end()))
             start += len(line) + 1
         return found
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
-    """One row per document: ``doc_id`` and ``licenses``, the lines that state a known license.
+    """One row per document: ``doc_id`` and ``licenses``, the places that state a known license.
 
     Each has the license, start and end in the text (code points, end exclusive), the share by which
-    the notice shrank the line, and the number of words that differ. NULL and empty texts have none.
+    the notice shrank the place, and the number of words that differ. A line that is a piece of a
+    notice counts as a whole. NULL and empty texts have none.
     """
 
     @F.pandas_udf(FOUND)

@@ -117,3 +117,22 @@ def test_license_versions_are_told_apart(spark):
     got = {r.doc_id: [(x.license, x.start) for x in r.licenses] for r in licenses.scan_licenses(docs).collect()}
     assert got == {1: [("Apache-2.0", 11)], 2: [("CC-BY-4.0", 11)], 3: [("CC-BY-NC-4.0", 11)], 4: [("GPL-3.0", 11)],
                    5: [("GPL-2.0", 11)], 6: [], 7: []}
+
+
+def test_notices_among_other_words_are_cut_out(spark):
+    # Made-up texts.
+    filler = "We wrote this over many years, in 3 places, and hope that it is of use to others. " * 5
+    cases = {
+        "This project is licensed under the MIT License.": [("MIT", "licensed under the MIT License")],
+        "Copyright (c) 2021 Jane Doe. Licensed under the MIT License.": [("MIT", "Licensed under the MIT License")],
+        f"{filler}The code is under the Apache License 2.0, its texts are licensed under CC BY-SA 4.0. {filler}": [
+            ("Apache-2.0", "under the Apache License 2.0"), ("CC-BY-SA-4.0", "licensed under CC BY-SA 4.0")],
+        "Our tool is under the GNU Lesser General Public License, version 2.1, we think.": [],
+        "Our tool is licensed under the BSD 2-Clause License.": [],
+        "Our tool is licensed under the Apache License, Version 1.1, too.": [],
+        "They studied at MIT and lost their driving license.": []}
+    docs = spark.createDataFrame([*enumerate(cases), (98, "licensed under the MIT License for 2 of us, " * 3000)], DOCS)
+    got = {r.doc_id: r.licenses for r in licenses.scan_licenses(docs).collect()}
+    for i, (text, expected) in enumerate(cases.items()):
+        assert [(x.license, text[x.start:x.end]) for x in got[i]] == expected
+    assert len(got[98]) == 3000
