@@ -96,6 +96,17 @@ def test_fuzzy_passages_are_found_whole(spark):
         (2, 90, 208, 1, 60, 180), (4, 0, 120, 1, 60, 180)}
 
 
+def test_passages_far_apart_are_found_one_by_one(spark):
+    chance = random.Random(8)
+    make = lambda n: [f"w{chance.randrange(5000)}" for _ in range(n)]
+    one, two = make(60), make(60)
+    rows = [(1, " ".join(one + make(200) + two)), (2, " ".join(one + make(200) + two)),
+            (3, " ".join(one + make(50) + two + make(9)))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, DOCS).coalesce(1)).collect()
+    assert sorted((r.doc_id, r.start, r.end, r.first_start, r.first_end) for r in found) == [
+        (2, 0, 60, 0, 60), (2, 260, 320, 260, 320), (3, 0, 60, 0, 60), (3, 110, 170, 260, 320)]
+
+
 def test_removing_a_shard_moves_few_others():
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.lookup_table(names), sharding.lookup_table(names[:-1])
