@@ -233,17 +233,25 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets, such as ``[EMAIL]``.
 
-    Replacing runs from the last span to the first, so that earlier offsets stay right; where spans
-    overlap, the later one is replaced up to its end and the earlier one up to the later's start.
+    Spans that overlap are replaced together, by the kind of the longest of them (the first of equals).
     """
     tags = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
-    last_first = F.reverse(F.array_sort(F.transform(
-        spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))))
-    start = F.struct(text.alias("text"), F.length(text).alias("limit"))
-    return F.aggregate(last_first, start, lambda done, s: F.struct(
-        F.overlay(done["text"], F.get(tags, s["kind"]), s["start"] + 1,
-                  F.least(s["end"], done["limit"]) - s["start"]).alias("text"),
-        s["start"].alias("limit")), lambda done: done["text"])
+    in_order = F.array_sort(F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"),
+        (s["end"] - s["start"]).alias("longest"))))
+
+    def merge(ranges: Column, s: Column) -> Column:
+        last = F.element_at(ranges, -1)
+        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"),
+                          F.when(s["longest"] > last["longest"], s["kind"]).otherwise(last["kind"]).alias("kind"),
+                          F.greatest(last["longest"], s["longest"]).alias("longest"))
+        return F.when(s["start"] < last["end"], F.concat(F.slice(ranges, 1, F.size(ranges) - 1), F.array(joined))
+                      ).otherwise(F.concat(ranges, F.array(s)))
+
+    ranges = F.aggregate(F.slice(in_order, 2, F.size(in_order)), F.slice(in_order, 1, 1), merge)
+    # From the last to the first, so that earlier offsets stay right.
+    return F.aggregate(F.reverse(ranges), text, lambda done, s: F.overlay(
+        done, F.get(tags, s["kind"]), s["start"] + 1, s["end"] - s["start"]))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:

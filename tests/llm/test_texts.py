@@ -103,6 +103,13 @@ def test_masking_keeps_the_rest_of_the_text(spark):
         (1, "mail é@ [EMAIL] or [PHONE].", 5), (2, None, 6), (3, "clean", 7)]
 
 
+def test_masking_leaves_nothing_of_nested_spans(spark):
+    # Made-up numbers and addresses.
+    cases = {"call +33.1.42.68.53.00 now": "call [PHONE] now", "to jo+4915112345678@ex.org, 1.2.3.4": "to [EMAIL], [IP]"}
+    masked = personal_data.mask_personal_data(spark.createDataFrame([*enumerate(cases)], DOCS))
+    assert [r.text for r in masked.orderBy("doc_id").collect()] == list(cases.values())
+
+
 def test_reliabilities_trust_the_labelers_that_agree():
     patterns = [((1, 1, 0), 90), ((-1, -1, 0), 90), ((1, 1, -1), 5), ((-1, -1, 1), 5)]
     _, ratios = personal_data.reliabilities(patterns)
