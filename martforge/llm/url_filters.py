@@ -28,9 +28,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     ``entries`` has ``pattern``, ``category`` (NULL takes the pattern off the list) and
     ``listed_at``. Of entries for one pattern and time, the greatest category holds. Entries without
-    a pattern or time are left out.
+    a pattern or time are left out. Hosts match in any case, folders only as written.
     """
-    dated = (entries.select(F.lower("pattern").alias("pattern"), "category", F.col("listed_at").alias("valid_from"))
+    host = F.substring_index("pattern", "/", 1)
+    pattern = F.concat(F.lower(host), F.substr("pattern", F.length(host) + 1))
+    dated = (entries.select(pattern.alias("pattern"), "category", F.col("listed_at").alias("valid_from"))
              .where("pattern IS NOT NULL AND valid_from IS NOT NULL")
              .groupBy("pattern", "valid_from").agg(F.max("category").alias("category")))
     following = F.lead("valid_from").over(Window.partitionBy("pattern").orderBy("valid_from"))

@@ -123,11 +123,11 @@ def test_every_row_gets_a_shard(spark):
 def test_captures_meet_the_list_of_their_day(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = spark.createDataFrame([("example.com", "ads", day(5)), ("example.com", None, day(10)),
-                                     ("a.example.com", "malware", day(7)), ("b.org/x", "adult", day(1)), (None, "ads", day(1))],
+                                     ("a.example.com", "malware", day(7)), ("b.org/x", "adult", day(1)), ("B.org/News", "ads", day(1)), (None, "ads", day(1))],
                                     "pattern string, category string, listed_at timestamp")
     cases = [("http://a.example.com/", 4, None), ("http://a.example.com/", 5, "ads"), ("http://A.example.com/", 8, "malware"),
              ("https://u@example.com:80/x", 9, "ads"), ("http://example.com", 10, None), ("http://b.org/x/y?q", 3, "adult"),
-             ("http://b.org/y", 3, None), (None, 3, None), ("no url", 3, None), ("http://b.org/x/y?q", 3, "adult")]
+             ("http://b.org/y", 3, None), ("http://b.org/News/1", 3, "ads"), ("http://b.org/news/1", 3, None), (None, 3, None), ("no url", 3, None), ("http://b.org/x/y?q", 3, "adult")]
     captures = spark.createDataFrame([(i, url, day(d)) for i, (url, d, _) in enumerate(cases)],
                                      "page_id long, url string, fetched_at timestamp")
     got = {r.page_id: r.category for r in url_filters.judge_captures(captures, entries).collect()}
