@@ -107,6 +107,20 @@ def test_passages_far_apart_are_found_one_by_one(spark):
         (2, 0, 60, 0, 60), (2, 260, 320, 260, 320), (3, 0, 60, 0, 60), (3, 110, 170, 260, 320)]
 
 
+@pytest.mark.parametrize("every", [8, 10])
+def test_passages_with_evenly_spread_changes_are_found(spark, every):
+    chance = random.Random(9)
+    make = lambda n: [f"w{chance.randrange(5000)}" for _ in range(n)]
+    rows = []
+    for i in range(100):
+        passage = make(55)
+        changed = [f"new{i}" if at % every == every - 1 else word for at, word in enumerate(passage)]
+        rows += [(i, " ".join(make(80) + passage + make(80))), (1000 + i, " ".join(make(80) + changed + make(80)))]
+    found = passages.repeated_passages(spark.createDataFrame(sorted(rows), DOCS).coalesce(1)).collect()
+    assert all(r.doc_id == 1000 + r.first_doc_id and abs(r.start - 80) < every for r in found)
+    assert len({r.doc_id for r in found}) == len(found) >= 97
+
+
 def test_removing_a_shard_moves_few_others():
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.lookup_table(names), sharding.lookup_table(names[:-1])
