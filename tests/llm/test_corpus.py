@@ -121,6 +121,16 @@ def test_passages_with_evenly_spread_changes_are_found(spark, every):
     assert len({r.doc_id for r in found}) == len(found) >= 97
 
 
+def test_passages_put_together_from_known_pieces_are_found(spark):
+    chance = random.Random(10)
+    make = lambda n: [f"w{chance.randrange(5000)}" for _ in range(n)]
+    passage = make(60)
+    pieces = [" ".join(make(70) + passage[at:at + 20] + make(70)) for at in range(0, 60, 5)]
+    rows = [*enumerate(pieces), (50, " ".join(make(9) + passage + make(80))), (51, " ".join(make(30) + passage))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, DOCS).coalesce(1)).collect()
+    assert [(r.doc_id, r.start, r.end, r.first_doc_id, r.first_start) for r in found] == [(51, 30, 90, 50, 9)]
+
+
 def test_removing_a_shard_moves_few_others():
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.lookup_table(names), sharding.lookup_table(names[:-1])
