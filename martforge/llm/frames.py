@@ -1,5 +1,8 @@
 """Small helpers that the text operators share."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,3 +49,22 @@ def let(value: Column, body) -> Column:
     Spark evaluates lambda functions element by element, and with them every expression they hold.
     """
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def small_groups(batches: Iterator[pd.Series], chars: int = 2_000_000) -> Iterator[list[str]]:
+    """The texts of Arrow batches in order, in groups of about ``chars`` characters; NULL becomes ''.
+
+    A Python function that answers group by group holds the results of one group, however large
+    the batches are that Spark sends. A text longer than ``chars`` is a group of its own.
+    """
+    for batch in batches:
+        group, size = [], 0
+        for text in batch:
+            text = text or ""
+            if group and size + len(text) > chars:
+                yield group
+                group, size = [], 0
+            group.append(text)
+            size += len(text)
+        if group:
+            yield group

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import (byte_bpe, decontamination, licenses, ngram_join, passages, personal_data,
+from martforge.llm import (byte_bpe, decontamination, licenses, main_text, ngram_join, passages, personal_data,
                            quality_classifier, quality_rules, sharding)
 from martforge.llm.frames import documents
 
@@ -82,3 +82,9 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every passage of a document that an earlier document has too."""
     return passages.repeated_passages(documents(spark, tables_dir))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    texts = main_text.extract_main_text(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
