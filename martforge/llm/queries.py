@@ -5,9 +5,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import (byte_bpe, decontamination, licenses, main_text, ngram_join, passages, personal_data,
-                           quality_classifier, quality_rules, sharding)
-from martforge.llm.frames import documents
+from martforge.llm import (byte_bpe, decontamination, licenses, main_text, merkle, ngram_join, passages,
+                           personal_data, quality_classifier, quality_rules, sharding)
+from martforge.llm.frames import documents, lower_ascii
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SHARDS = [f"shard-{number:03d}" for number in range(64)]
@@ -88,3 +88,20 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page, and its length."""
     texts = main_text.extract_main_text(spark.read.parquet(f"{tables_dir}/pages.parquet"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its digest, its proof up to the root of the whole table, and a test of the proof.
+
+    The test lower-cases the texts of a fifth of the documents: ``verified`` tells whether the digest
+    that such a text leads to is still the root.
+    """
+    chosen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    changed = merkle.row_digest(*[lower_ascii(F.col(f)) if f == "text" else F.col(f) for f in merkle.FIELDS])
+    docs = documents(spark, tables_dir).withColumn("changed_leaf", F.when(chosen, changed))
+    proved = merkle.dataset_proofs(docs, keep=("changed_leaf",))
+    siblings = F.array_join(F.transform("steps", lambda step: F.concat(step["before"], step["after"])), "")
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        merkle.folded(F.col("steps"), F.coalesce("changed_leaf", "leaf")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
