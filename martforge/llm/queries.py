@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm import (byte_bpe, decontamination, licenses, main_text, merkle, ngram_join, passages,
-                           personal_data, quality_classifier, quality_rules, sharding)
+                           personal_data, quality_classifier, quality_rules, sharding, token_alignment)
 from martforge.llm.frames import documents, lower_ascii
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 SHARDS = [f"shard-{number:03d}" for number in range(64)]
 
 
@@ -105,3 +106,11 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
         merkle.folded(F.col("steps"), F.coalesce("changed_leaf", "leaf")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_alignments(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document, and how common their pairings are."""
+    paths = [os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_FILES]
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    return token_alignment.align_tokens(documents(spark, tables_dir), *paths, describe=digest).withColumnRenamed(
+        "groups", "groups_sha256")
