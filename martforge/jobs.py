@@ -139,6 +139,18 @@ def monthly_growth_by_category(spark, tables_dir):
     return kpis.monthly_growth_by_category(m.fact_sales, m.dim_products)
 
 
+def monthly_revenue_restatements(spark, tables_dir):
+    """Monthly valid revenue as it was known at the end of every month with loads."""
+    from martforge.operators.restatements import monthly_revenue_restatements as run
+    return run(*read_feeds(spark, tables_dir))
+
+
+def products_bought_together(spark, tables_dir):
+    """Every pair of products sold in one order, with how much more often than by chance."""
+    from martforge.operators.baskets import products_bought_together as run
+    return run(model(spark, tables_dir).fact_sales)
+
+
 # --- dashboard --------------------------------------------------------------
 
 def executive_summary(spark, tables_dir):

@@ -44,16 +44,19 @@ def drop_blank_keys(df: DataFrame, *keys: str) -> DataFrame:
     return df
 
 
-def latest_order_rows(stg_orders: DataFrame) -> DataFrame:
-    """Winning raw row per trimmed ``order_id`` (blank ids dropped), raw columns kept."""
+def latest_order_rows(stg_orders: DataFrame, per=()) -> DataFrame:
+    """Winning raw row per trimmed ``order_id`` (blank ids dropped), raw columns kept.
+
+    ``per`` names further columns: each of their values then has a winner of its own.
+    """
     keyed = drop_blank_keys(stg_orders, "order_id").withColumn("_key", trim_spaces("order_id"))
-    return latest_per_key(keyed, "_key", _load_order("order_id", ORDER_FEED_COLUMNS)).drop("_key")
+    return latest_per_key(keyed, ["_key", *per], _load_order("order_id", ORDER_FEED_COLUMNS)).drop("_key")
 
 
-def latest_item_rows(stg_items: DataFrame) -> DataFrame:
-    """Winning raw row per trimmed ``order_item_id`` (blank ids dropped), raw columns kept."""
+def latest_item_rows(stg_items: DataFrame, per=()) -> DataFrame:
+    """Winning raw row per trimmed ``order_item_id``, as above."""
     keyed = drop_blank_keys(stg_items, "order_item_id").withColumn("_key", trim_spaces("order_item_id"))
-    return latest_per_key(keyed, "_key", _load_order("order_item_id", ORDER_ITEM_FEED_COLUMNS)).drop("_key")
+    return latest_per_key(keyed, ["_key", *per], _load_order("order_item_id", ORDER_ITEM_FEED_COLUMNS)).drop("_key")
 
 
 def standardize_orders(rows: DataFrame, keep=()) -> DataFrame:
