@@ -4,6 +4,7 @@
     python -m martforge run monthly_growth /data/staged --show 20
     python -m martforge run customer_kpis /data/staged --out /shared/exports/customer_kpis
     python -m martforge rebuild /data/staged /shared/sales_model [--resume] [--strict]
+    python -m martforge rebuild-from-csv /data/raw/orders /data/raw/order_items /shared/sales_model [--strict]
 """
 
 import argparse
@@ -13,7 +14,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from martforge import jobs
-from martforge.plans.rebuild import rebuild_star_schema, resume_rebuild
+from martforge.plans.rebuild import rebuild_from_csv, rebuild_star_schema, resume_rebuild
 from martforge.sources.feeds import read_feeds
 
 
@@ -38,6 +39,11 @@ def main(argv=None, spark: SparkSession | None = None) -> int:
     build.add_argument("out_root")
     build.add_argument("--resume", action="store_true", help="keep tables already built for this input")
     build.add_argument("--strict", action="store_true", help="fail on key or column violations")
+    raw = sub.add_parser("rebuild-from-csv", help="replace the staged tables by raw CSV files and rebuild every model table")
+    raw.add_argument("orders_path")
+    raw.add_argument("items_path")
+    raw.add_argument("out_root")
+    raw.add_argument("--strict", action="store_true", help="fail on key or column violations")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -52,6 +58,9 @@ def main(argv=None, spark: SparkSession | None = None) -> int:
         else:
             df.show(args.show, truncate=False)
         return 0
+    if args.command == "rebuild-from-csv":
+        rebuild_from_csv(spark, args.orders_path, args.items_path, args.out_root, strict=args.strict).show(truncate=False)
+        return 0
     stg_orders, stg_items = read_feeds(spark, args.tables_dir)
     build_fn = resume_rebuild if args.resume else rebuild_star_schema
     build_fn(spark, stg_orders, stg_items, args.out_root, strict=args.strict).show(truncate=False)

@@ -7,6 +7,7 @@ write it under the session's shared checkpoint folder and return it read back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martforge.operators import cleaning, customers, dashboard, kpis, quality
 from martforge.plans.model import SalesModel
@@ -375,6 +376,20 @@ def resume_rebuild_after_stop(spark, tables_dir, strict=False):
     return resume_rebuild(spark, *read_feeds(spark, tables_dir), out_root, strict=strict)
 
 
+def refresh_model_by_file_day(spark, tables_dir):
+    """Append each day's incoming files to the staged tables and bring the model up to date; control totals per day."""
+    from martforge.plans.refresh import StoredModel
+    from martforge.sources.csv_lines import file_day, order_item_rows, order_rows
+    lines = _file_lines(spark, tables_dir).withColumn("day", file_day("file_name"))
+    stored = StoredModel.build(spark, *read_feeds(spark, tables_dir), new_work_dir(spark, "refreshed_model"))
+    totals = []
+    for (day,) in lines.select("day").distinct().orderBy("day").collect():
+        arrived = lines.where(F.col("day") == F.lit(day))
+        stored.add(order_rows(arrived), order_item_rows(arrived))
+        totals.append((day, *stored.control_totals()))
+    return spark.createDataFrame(totals, "file_day date, " + StoredModel.CONTROL_TOTALS)
+
+
 # --- approximate aggregates -------------------------------------------------
 
 def approx_orders_by_month(spark, tables_dir):

@@ -109,3 +109,43 @@ def test_stamp_load(spark):
     at = datetime.datetime(2024, 5, 1, 2, 0)
     assert stamp_load(df, at).first()["loaded_at"] == at
     assert stamp_load(df).first()["loaded_at"] is not None
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_lines_are_whole_whatever_they_hold(spark, scratch, streamed):
+    from martforge.sources.csv_lines import read_order_items_csv
+    from martforge.streaming.file_ingest import LandingIngest, stream_landing_files
+    # made-up files: an empty first line, a control character inside a field, and a header alone
+    folder = os.path.join(scratch, "landing", "order_items")
+    os.makedirs(folder)
+    contents = {"a.csv": "\n1,1,p\u0001q,w,c,2,3.00\n2,1\n", "b.csv": "id\r\n3,1\r\n\r\n4,1", "c.csv": "id\n"}
+    for name, text in contents.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    if streamed:
+        ingest = LandingIngest(spark, os.path.join(scratch, "staged"))
+        ingest.start(stream_landing_files(spark, os.path.dirname(folder)), os.path.join(scratch, "checkpoint")).awaitTermination()
+        rows = ingest.staged("order_items")
+        log = {r.file_name: r.rows_loaded for r in ingest.load_log(folder).collect()}
+        assert log == {"a.csv": 2, "b.csv": 2, "c.csv": 0}
+    else:
+        rows = read_order_items_csv(spark, folder)
+    got = {r.order_item_id: (r.product_id, r.unit_price) for r in rows.collect()}
+    assert got == {"1": ("p\u0001q", "3.00"), "2": (None, None), "3": (None, None), "4": (None, None)}
+
+
+def test_a_file_read_by_several_tasks_has_one_header(spark, scratch):
+    from martforge.sources.csv_lines import read_orders_csv
+    path = os.path.join(scratch, "orders.csv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("header\n" + "".join(f"{i}\n" for i in range(5000)))
+    settings = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = read_orders_csv(spark, path)
+        assert sorted(int(r.order_id) for r in got.collect()) == list(range(5000))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
