@@ -9,7 +9,7 @@ write it under the session's shared checkpoint folder and return it read back.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.operators import cleaning, customers, dashboard, kpis, quality
+from martforge.operators import cleaning, customers, dashboard, kpis, marts, quality
 from martforge.plans.model import SalesModel
 from martforge.plans.storage import new_work_dir, write_parquet
 from martforge.sources.feeds import read_feeds
@@ -156,7 +156,7 @@ def products_bought_together(spark, tables_dir):
 
 def executive_summary(spark, tables_dir):
     """Dashboard cards over all sales lines."""
-    return dashboard.executive_summary(model(spark, tables_dir).sales_analysis)
+    return dashboard.executive_summary(marts.mart_lines(model(spark, tables_dir).fact_sales))
 
 
 def sliced_executive_summary(spark, tables_dir, segment=None, country=None, category=None,
@@ -173,7 +173,7 @@ def sales_measures_by_group(spark, tables_dir, by=("country", "category")):
 
 def revenue_trend(spark, tables_dir):
     """Net revenue over the date hierarchy with subtotals."""
-    return dashboard.revenue_trend(model(spark, tables_dir).sales_analysis)
+    return dashboard.revenue_trend(marts.mart_lines(model(spark, tables_dir).fact_sales))
 
 
 def revenue_by_segment(spark, tables_dir):
@@ -201,7 +201,7 @@ def kpi_reconciliation(spark, tables_dir):
     m = model(spark, tables_dir)
     return dashboard.kpi_reconciliation(kpis.revenue_totals(m.fact_sales),
                                         kpis.cancellation_rate(m.fact_sales),
-                                        kpis.average_order_value(m.fact_sales), m.sales_analysis)
+                                        kpis.average_order_value(m.fact_sales), marts.mart_lines(m.fact_sales))
 
 
 def customer_value_frequency(spark, tables_dir):
@@ -232,6 +232,18 @@ def customer_order_sequence(spark, tables_dir):
     return customers.customer_order_sequence(m.clean_orders, m.fact_sales)
 
 
+def customer_28_day_revenue(spark, tables_dir):
+    """Each customer's orders and revenue over the 28 days up to every day they ordered."""
+    m = model(spark, tables_dir)
+    return customers.customer_28_day_revenue(m.clean_orders, m.fact_sales)
+
+
+def customer_retention_cohorts(spark, tables_dir):
+    """How many customers of each first-order month order again in each later month, and what they spend."""
+    m = model(spark, tables_dir)
+    return customers.customer_retention_cohorts(m.clean_orders, m.fact_sales)
+
+
 def daily_revenue_calendar(spark, tables_dir):
     """Revenue for every calendar day, days without sales included."""
     m = model(spark, tables_dir)
@@ -542,3 +554,16 @@ def product_price_history(spark, tables_dir):
     """Each price a product sold at, with the dates it was in use."""
     from martforge.operators.monitoring import product_price_history as run
     return run(model(spark, tables_dir).fact_sales)
+
+
+def price_changes_by_order_line(spark, tables_dir):
+    """Each order line's price next to the price its product last sold at before."""
+    from martforge.operators.monitoring import price_changes_by_order_line as run
+    return run(model(spark, tables_dir).fact_sales)
+
+
+def order_status_changes(spark, tables_dir):
+    """Every status change of every order across its loaded versions."""
+    from martforge.operators.monitoring import order_status_changes as run
+    stg_orders, _ = read_feeds(spark, tables_dir)
+    return run(stg_orders)

@@ -71,3 +71,42 @@ def daily_revenue_calendar(calendar: DataFrame, fact: DataFrame,
                     F.coalesce(F.col("_net").cast("decimal(38,2)"), zero).alias("net_revenue"),
                     F.coalesce(F.col("_vnet").cast("decimal(38,2)"), zero).alias("valid_net_revenue"),
                     F.coalesce(F.col("_orders"), F.lit(0)).cast("bigint").alias("orders")))
+
+
+def customer_days(orders: DataFrame, fact: DataFrame, invalid=rules.INVALID_STATUSES) -> DataFrame:
+    """Orders and valid net revenue per customer and day with at least one order, of any status.
+
+    Both inputs are summed to days before they meet, so a shared account has one row a day.
+    """
+    placed = (orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "order_date")
+              .agg(F.count("*").alias("orders")))
+    sold = (valid_sales(fact, invalid).where(F.col("customer_id").isNotNull()).groupBy("customer_id", "order_date")
+            .agg(F.sum("net_revenue").alias("revenue")))
+    return placed.join(sold, ["customer_id", "order_date"], "left").select(
+        "customer_id", "order_date", "orders", F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue"))
+
+
+def customer_28_day_revenue(orders: DataFrame, fact: DataFrame, invalid=rules.INVALID_STATUSES,
+                            days: int = 28) -> DataFrame:
+    """Each customer's orders and valid net revenue in the 28 days up to every day they ordered."""
+    window = (Window.partitionBy("customer_id").orderBy(F.unix_date("order_date")).rangeBetween(1 - days, 0))
+    return customer_days(orders, fact, invalid).select(
+        "customer_id", "order_date", F.sum("orders").over(window).alias(f"orders_{days}_days"),
+        F.sum("revenue").over(window).cast("decimal(38,2)").alias(f"revenue_{days}_days"))
+
+
+def customer_retention_cohorts(orders: DataFrame, fact: DataFrame, invalid=rules.INVALID_STATUSES) -> DataFrame:
+    """Customers by the month of their first order, and how many of them order in each later month."""
+    month = F.year("order_date") * 12 + F.month("order_date")
+    months = (customer_days(orders, fact, invalid).groupBy("customer_id", month.alias("month"))
+              .agg(F.min("order_date").alias("day"), F.sum("revenue").alias("revenue")))
+    own = Window.partitionBy("customer_id")
+    months = months.select(
+        F.date_format(F.min("day").over(own), "yyyy-MM").alias("first_order_month"),
+        (F.col("month") - F.min("month").over(own)).cast("int").alias("months_since_first"), "revenue")
+    cohorts = months.groupBy("first_order_month", "months_since_first").agg(
+        F.count("*").alias("active_customers"), F.sum("revenue").cast("decimal(38,2)").alias("net_revenue"))
+    everyone = F.max("active_customers").over(Window.partitionBy("first_order_month"))  # all order in month 0
+    return cohorts.select("first_order_month", "months_since_first", "active_customers",
+                          round_ratio(F.col("active_customers") * 100, everyone, input_scale=0).alias("retention_pct"),
+                          "net_revenue")

@@ -61,8 +61,13 @@ def sales_measures_by_group(sales: DataFrame, by=("country", "category")) -> Dat
 
 
 def revenue_trend(sales: DataFrame) -> DataFrame:
-    """Net revenue at year, quarter, month and day level plus a grand total (a rollup)."""
-    r = (sales.rollup("year", "quarter", "month", "order_date")
+    """Net revenue at year, quarter, month and day level plus a grand total (a rollup).
+
+    Lines are summed to days first: the rollup, which copies its rows for every level, gets one row a day.
+    """
+    days = sales.groupBy("order_date").agg(F.sum("net_revenue").alias("net_revenue"))
+    days = days.withColumns({"year": F.year("order_date"), "quarter": F.quarter("order_date"), "month": F.month("order_date")})
+    r = (days.rollup("year", "quarter", "month", "order_date")
          .agg(F.sum("net_revenue").cast("decimal(38,2)").alias("net_revenue"),
               F.grouping_id().alias("_g")))
     level = (F.when(F.col("_g") == 0, "day").when(F.col("_g") == 1, "month")

@@ -204,10 +204,15 @@ def monthly_growth(fact: DataFrame, invalid=rules.INVALID_STATUSES) -> DataFrame
 
 def monthly_growth_by_category(fact: DataFrame, products: DataFrame,
                                invalid=rules.INVALID_STATUSES) -> DataFrame:
-    """Monthly growth computed separately per current product category."""
+    """Monthly growth computed separately per current product category.
+
+    Lines are summed per product and month before they meet their category, so a best seller has one
+    row a month in the join.
+    """
     prod = products.where(F.col("product_id").isNotNull()).select("product_id", "category")
-    labelled = fact.join(prod, "product_id")
-    monthly = monthly_revenue(labelled, invalid, by=("category",))
+    monthly = (monthly_revenue(fact, invalid, by=("product_id",)).join(prod, "product_id")
+               .groupBy("category", "sales_month")
+               .agg(F.sum("monthly_net_revenue").cast("decimal(38,2)").alias("monthly_net_revenue")))
     return (growth_columns(monthly, by=("category",))
             .select("category", "sales_month", "monthly_net_revenue", "cumulative_net_revenue",
                     "previous_month_revenue", "mom_growth_pct"))

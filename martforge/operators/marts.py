@@ -52,6 +52,15 @@ def sales_analysis(fact: DataFrame, customers: DataFrame, products: DataFrame,
     ).select(*SALES_ANALYSIS_COLUMNS)
 
 
+def mart_lines(fact: DataFrame, invalid=rules.INVALID_STATUSES) -> DataFrame:
+    """The lines of :func:`sales_analysis` for reports that need no customer or product attributes.
+
+    Every id of the fact has its row in the dimensions, so the mart only leaves out lines without one.
+    """
+    return (fact.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+            .withColumn("is_valid_sale", valid_sale_flag("status", invalid)))
+
+
 def publish_views(sales: DataFrame, kpis: DataFrame) -> None:
     """Expose the two marts to SQL users as ``vw_sales_analysis`` and ``vw_customer_kpis``."""
     sales.createOrReplaceTempView("vw_sales_analysis")
