@@ -534,6 +534,19 @@ def cancellation_propensity(spark, tables_dir):
     return scores
 
 
+def repurchase_propensity(spark, tables_dir):
+    """Each customer's probability of ordering again in the half year from 2025-07-01 on.
+
+    The scores' mean squared difference from what happened is logged and published as the one-row
+    view ``repurchase_propensity_metrics`` (mean_squared_difference).
+    """
+    from martforge.operators.repurchase import repurchase_propensity as run
+    scores, error = run(model(spark, tables_dir).clean_orders)
+    spark.createDataFrame([(error,)], "mean_squared_difference double").createOrReplaceTempView(
+        "repurchase_propensity_metrics")
+    return scores
+
+
 # --- monitoring ---------------------------------------------------------------
 
 def late_arriving_rows(spark, tables_dir):
