@@ -10,7 +10,7 @@ Neither tokenizer merges across the space between two words, so words are aligne
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -27,6 +27,7 @@ from martforge.llm.frames import small_groups, stored
 
 WORD_START = re.compile(r"(?<=\S)(?= \s*\S)")
 REMEMBERED_CHARS = 4_000_000
+BLOCK_CHARS = 20_000
 # Pairs whose counts every worker holds (12 bytes each). Rarer ones are looked up with a join.
 FREQUENT_PAIRS = 2_000_000
 
@@ -63,6 +64,8 @@ class Aligner:
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if single else piece.replace("▁", " ").encode()
                         for piece, single in zip(pieces, self.single_byte)]
         self.lengths_a, self.lengths_b = (np.array([*map(len, own)]) for own in (self.bytes_a, self.bytes_b))
+        # Every id with what may follow it: another of its group, the ids of B, or the next group.
+        self.names = np.array([f"{i}{mark}" for i in range(max(len(self.bytes_a), len(pieces))) for mark in ",|;"], dtype=object)
         # Word -> its groups as text, its links as packed integers and its number of A tokens; None if it can't be had.
         self.known: dict[str, tuple[str, bytes, int] | None] = {}
         self.known_chars = 0
@@ -73,9 +76,8 @@ class Aligner:
         new = set(chain.from_iterable(split)).difference(self.known)
         if self.known_chars + sum(map(len, new)) > REMEMBERED_CHARS:
             self.known, self.known_chars, new = {}, 0, set(chain.from_iterable(split))
-        if new:
-            self.known_chars += sum(map(len, new))
-            self.learn(list(new))
+        self.known_chars += sum(map(len, new))
+        self.learn(new)
         return [self.joined([*map(self.known.__getitem__, words)]) for words in split]
 
     @staticmethod
@@ -83,52 +85,67 @@ class Aligner:
         if not words or None in words:
             return None
         groups, links, counts = zip(*words)
-        return ";".join(groups), b"".join(links), sum(counts)
-
-    def learn(self, words: list[str]) -> None:
-        encoded = self.a.encode_batch(words, add_special_tokens=False)
-        ids_a = [e.ids for e in encoded]
-        pieces = [proto.pieces for proto in self.b.encode([w[1:] for w in words], return_type="proto", num_threads=1)]
-        ids_b = [[piece.id for piece in own] for own in pieces]
-        intact = [b"".join(map(self.bytes_a.__getitem__, a)) == word.encode() == b"".join(map(self.bytes_b.__getitem__, b))
-                  for word, a, b in zip(words, ids_a, ids_b)]
-        if not all(intact):
-            self.known.update((word, None) for word, ok in zip(words, intact) if not ok)
-            words = [word for word, ok in zip(words, intact) if ok]
-            if words:
-                self.learn(words)
+        return "".join(groups)[:-1], b"".join(links), sum(counts)
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Align words and remember them. Many are encoded as one text, as no token reaches from one into the next."""
+        block: list[str] = []
+        size = 0
+        for word in words:
+            if "▁" in word:  # B reads this letter as a space
+                self.known[word] = None
+                continue
+            block.append(word)
+            size += len(word)
+            if size > BLOCK_CHARS or word[-1].isspace():  # white space would join that of the next word
+                self.learn_block(block)
+                block, size = [], 0
+        if block:
+            self.learn_block(block)
+
+    def learn_block(self, words: list[str]) -> None:
+        text = "".join(words)
+        encoded = self.a.encode(text, add_special_tokens=False)
+        ids_a, offsets = np.array(encoded.ids), np.array(encoded.offsets)
+        pieces = self.b.encode(text[1:], return_type="proto").pieces  # B adds the first space itself
+        ids_b, spans = np.array([(piece.id, piece.end) for piece in pieces]).T
+        raw = text.encode()
+        if not (b"".join(map(self.bytes_a.__getitem__, encoded.ids)) == raw
+                == b"".join(map(self.bytes_b.__getitem__, ids_b.tolist()))):
+            if len(words) == 1:
+                self.known[text] = None
+            else:
+                for word in words:
+                    self.learn_block([word])
             return
 
-        # All words are aligned at once, as one text: a word's end is a cut in both tokenizers.
-        points = np.frombuffer("".join(words).encode("utf-32-le"), dtype="<u4")
+        points = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
         widths = 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)
         byte_at = np.concatenate([[0], np.cumsum(widths)])
-        first_char = np.concatenate([[0], np.cumsum([*map(len, words)])])
-        counts_a, counts_b = [*map(len, ids_a)], [*map(len, ids_b)]
-        flat_a, flat_b = (np.array([*chain.from_iterable(ids)], dtype=np.int64) for ids in (ids_a, ids_b))
-
-        offsets = np.array([*chain.from_iterable(e.offsets for e in encoded)]) + np.repeat(first_char[:-1], counts_a)[:, None]
         shared = np.append(offsets[1:, 0] < offsets[:-1, 1], False)  # the next token has a part of this one's last character
-        ends_a = np.where(shared, np.cumsum(self.lengths_a[flat_a]), byte_at[offsets[:, 1]])
-        spans = np.array([piece.end for piece in chain.from_iterable(pieces)])
-        spans += np.repeat(byte_at[first_char[:-1]] + 1, counts_b)  # B adds the space itself
-        ends_b = np.where(self.single_byte[flat_b], np.cumsum(self.lengths_b[flat_b]), spans)
+        ends_a = np.where(shared, np.cumsum(self.lengths_a[ids_a]), byte_at[offsets[:, 1]])
+        ends_b = np.where(self.single_byte[ids_b], np.cumsum(self.lengths_b[ids_b]), spans + 1)
 
         # Between two neighbouring cuts lies one token of each: a link. Cuts of both end a group.
         cuts = np.union1d(ends_a, ends_b)
         at_a, at_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
-        links = flat_a[at_a] << 32 | flat_b[at_b]
-        both = np.flatnonzero((ends_a[at_a] == cuts) & (ends_b[at_b] == cuts))
-        names_a, names_b = [*map(str, flat_a.tolist())], [*map(str, flat_b.tolist())]
-        until_a, until_b = (at_a[both] + 1).tolist(), (at_b[both] + 1).tolist()
-        groups = [f"{','.join(names_a[a:next_a])}|{','.join(names_b[b:next_b])}"
-                  for a, next_a, b, next_b in zip([0, *until_a], until_a, [0, *until_b], until_b)]
-        word_ends = byte_at[first_char[1:]]
-        until_link = (np.searchsorted(cuts, word_ends) + 1).tolist()
-        until_group = (np.searchsorted(cuts[both], word_ends) + 1).tolist()
-        for word, count, link, next_link, group, next_group in zip(
-                words, counts_a, [0, *until_link], until_link, [0, *until_group], until_group):
-            self.known[word] = ";".join(groups[group:next_group]), links[link:next_link].tobytes(), count
+        links = ids_a[at_a] << 32 | ids_b[at_b]
+        both = (ends_a[at_a] == cuts) & (ends_b[at_b] == cuts)
+        last_a, last_b = np.zeros(len(ids_a), dtype=int), np.zeros(len(ids_b), dtype=int)
+        last_a[at_a[both]], last_b[at_b[both]] = 1, 2
+        # The ids as written: group by group, those of A before those of B.
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b // 2) - last_b // 2
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        names = self.names[np.concatenate([3 * ids_a + last_a, 3 * ids_b + last_b])[order]].tolist()
+
+        word_ends = byte_at[np.cumsum([*map(len, words)])]
+        until_a, until_b, until_link = (np.searchsorted(ends, word_ends) + 1 for ends in (ends_a, ends_b, cuts))
+        until_name = (until_a + until_b).tolist()
+        packed, until_link = links.tobytes(), (8 * until_link).tolist()
+        counts = np.diff(until_a, prepend=0).tolist()
+        for word, count, link, next_link, name, next_name in zip(
+                words, counts, [0, *until_link], until_link, [0, *until_name], until_name):
+            self.known[word] = "".join(names[name:next_name]), packed[link:next_link], count
 
 
 @lru_cache(maxsize=2)
@@ -144,7 +161,7 @@ def aligned(text: Column, file_a: str, file_b: str) -> Column:
     @F.pandas_udf(ALIGNED)
     def align(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = aligner(file_a, file_b)
-        for texts in small_groups(batches):
+        for texts in small_groups(batches, chars=1_000_000):
             rows = []
             for found in own.align(texts):
                 groups, links, n_a = found or ("", b"", 0)
@@ -152,7 +169,7 @@ def aligned(text: Column, file_a: str, file_b: str) -> Column:
                 n_groups = groups.count(";") + 1 if groups else 0
                 # Every cut ends one link, and the cuts of both are counted once.
                 n_b = len(links) // 8 + n_groups - n_a
-                rows.append((n_a, n_b, groups, n_groups, pairs, times.astype(np.int32)))
+                rows.append((n_a, n_b, groups, n_groups, pairs.tolist(), times.tolist()))
             yield pd.DataFrame(rows, columns=ALIGNED.names)
 
     return align(text)
