@@ -91,12 +91,20 @@ def train_network(docs: DataFrame, labels: DataFrame) -> ByteNetwork:
 
     It learns from at most ``TRAINING_DOCUMENTS_PER_LABEL`` texts of each label and of at most
     ``LONGEST_TRAINING_TEXT`` characters, picked by a hash of the id from the rows that are not held
-    out. Without labelled texts it stays as it was drawn.
+    out. Without labelled texts it stays as it was drawn. The texts are picked by their ids alone, and
+    only those picked leave their tasks.
     """
+    short = docs.where(F.length("text") <= LONGEST_TRAINING_TEXT)
     usable = (labels.select("doc_id", "quality").where("quality IN (0, 1)").where(~is_held_out(F.col("doc_id")))
-              .join(docs.select("doc_id", "text").where(F.length("text") <= LONGEST_TRAINING_TEXT), "doc_id"))
-    samples = [usable.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "text")
-               .limit(TRAINING_DOCUMENTS_PER_LABEL).select("text", "quality").collect() for q in (0, 1)]
+              .join(short.select("doc_id"), "doc_id"))
+
+    def sample(quality: int) -> list:
+        picked = (usable.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"))
+                  .limit(TRAINING_DOCUMENTS_PER_LABEL).distinct())
+        return (short.select("doc_id", "text").join(F.broadcast(picked), "doc_id").orderBy(F.xxhash64("doc_id"), "text")
+                .limit(TRAINING_DOCUMENTS_PER_LABEL).select("text", "quality").collect())
+
+    samples = [sample(0), sample(1)]
     rows = samples[0] + samples[1]
     network = ByteNetwork()
     if rows:
