@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
+from martforge.llm.frames import small_groups
+
 # How the published vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FIRST_LETTER = 0x100  # byte b is written as the letter U+0100 + b
@@ -110,10 +112,8 @@ def token_ids(text: Column, ranks: str) -> Column:
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = codec(ranks)
-        for texts in batches:
-            texts = [text or "" for text in texts]
-            groups = [own.encode(texts[at:at + TEXTS_AT_ONCE]) for at in range(0, len(texts), TEXTS_AT_ONCE)]
-            yield pd.Series([*chain.from_iterable(groups)], dtype=object)
+        for texts in small_groups(batches, chars=1_000_000):
+            yield pd.Series(own.encode(texts), dtype=object)
 
     return encode(text)
 
