@@ -51,7 +51,14 @@ CONTEXT_WORDS = {
     "phone": r"phone|\btel|fax|mobil|call|anruf|appel|llam|handy",
 }
 OTHER_NUMBERS = r"isbn|issn|version|order|invoice|rechnung|facture|total|\bid\b|page|seite|http|="
-LABELERS = ["form", "known", "context"]
+REAL_SHARE = 0.2  # of the candidates, before their votes
+# How often each labeler is expected to vote for, abstain and vote against: on personal data, and on the rest.
+# Real card numbers among the candidates mostly fail their check digit too, or they would be exact matches;
+# but few other numbers follow the word "card".
+USUAL = {1: (0.4, 0.1), 0: (0.5, 0.5), -1: (0.1, 0.4)}
+EXPECTED = {"form": USUAL, "check": {1: (0.1, 0.05), 0: (0.4, 0.25), -1: (0.5, 0.7)}, "known": USUAL,
+            "context": {1: (0.5, 0.02), 0: (0.48, 0.78), -1: (0.02, 0.2)}}
+LABELERS = list(EXPECTED)
 
 
 def located(text: Column, pattern: str, kind: str) -> Column:
@@ -136,8 +143,9 @@ def votes(span: Column) -> dict[str, Column]:
         "ip": vote(F.lit(False), value.rlike(r"^0|\.0[0-9]")),
         "card": vote(number.rlike(CARD_PREFIXES), ~number.rlike(CARD_PREFIXES)),
         "phone": vote(value.rlike(PHONE_PREFIXES), number.rlike("^(19|20)[0-9]{2}"))})
+    check = by_kind(span, {"card": F.when(passes_luhn(number), 1).otherwise(-1)})
     words = by_kind(span, {kind: before.rlike(CONTEXT_WORDS[kind]) for kind in KINDS})
-    return {"form": form, "known": known, "context": vote(words, before.rlike(OTHER_NUMBERS))}
+    return {"form": form, "check": F.coalesce(check, F.lit(0)), "known": known, "context": vote(words, before.rlike(OTHER_NUMBERS))}
 
 
 def features(span: Column) -> dict[str, Column]:
@@ -148,25 +156,32 @@ def features(span: Column) -> dict[str, Column]:
     return found | {"grouped": span["value"].rlike("[ -]").cast("double")}
 
 
-def reliabilities(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> tuple[float, list[dict]]:
+def reliabilities(patterns: list[tuple[tuple[int, ...], int]], certain: list[tuple[tuple[int | None, ...], int]] = (),
+                  expected=tuple(EXPECTED.values()), rounds: int = 50) -> tuple[float, list[dict]]:
     """Expectation-maximisation over counted vote patterns.
 
     Returns the log odds of personal data before any vote, and per labeler the log-likelihood ratio
-    of each vote. Labelers are taken to be independent given the truth, and to start better than
-    chance; one pseudo-count per vote keeps unseen votes finite.
+    of each vote. ``certain`` counts the votes on spans that surely are personal data (None: the labeler
+    is not judged by them); together they weigh no more than the candidates. Labelers are taken to be
+    independent given the truth. What is expected of them counts like a tenth as many further spans, and the
+    share of real candidates is given, so that many like candidates can't talk each other into being real.
     """
-    prior, ratios = 0.0, [{1: log(4.0), 0: 0.0, -1: -log(4.0)} for _ in LABELERS]
+    total = sum(n for _, n in patterns)
+    weight = min(1.0, total / max(sum(n for _, n in certain), 1))
+    belief = max(0.1 * total, 3.0)
+    prior = log(REAL_SHARE / (1 - REAL_SHARE))
+    ratios = [{vote: log(yes / no) for vote, (yes, no) in usual.items()} for usual in expected]
     for _ in range(rounds):
-        truth = [1 / (1 + exp(-prior - sum(r[v] for r, v in zip(ratios, pattern))))
-                 for pattern, _ in patterns]
+        truth = [1 / (1 + exp(-prior - sum(r[v] for r, v in zip(ratios, pattern)))) for pattern, _ in patterns]
         yes = sum(p * n for p, (_, n) in zip(truth, patterns))
-        no = sum(n for _, n in patterns) - yes
-        prior = log((yes + 1) / (no + 1))
         for at, ratio in enumerate(ratios):
-            for vote in ratio:
-                with_vote = [(p * n, n - p * n) for p, (pattern, n) in zip(truth, patterns) if pattern[at] == vote]
-                ratio[vote] = (log((sum(w[0] for w in with_vote) + 1) / (yes + 3))
-                               - log((sum(w[1] for w in with_vote) + 1) / (no + 3)))
+            sure = sum(weight * n for pattern, n in certain if pattern[at] is not None)
+            for vote, (expected_yes, expected_no) in expected[at].items():
+                real = sum(p * n for p, (pattern, n) in zip(truth, patterns) if pattern[at] == vote)
+                other = sum((1 - p) * n for p, (pattern, n) in zip(truth, patterns) if pattern[at] == vote)
+                real += sum(weight * n for pattern, n in certain if pattern[at] == vote)
+                ratio[vote] = (log((real + belief * expected_yes) / (yes + sure + belief))
+                               - log((other + belief * expected_no) / (total - yes + belief)))
     return prior, ratios
 
 
@@ -184,15 +199,15 @@ class SpanClassifier:
         return sum((seen[name] * weight for name, weight in self.weights.items()), F.lit(self.intercept)) > 0
 
 
-def train_classifier(candidates: DataFrame) -> SpanClassifier:
-    """Learn from a table with one candidate per row in the struct column ``span``.
+def train_classifier(found: DataFrame) -> SpanClassifier:
+    """Learn from the ``exact`` and ``candidates`` spans of all documents.
 
     Only counts of equal votes and features reach the driver, at most a few thousand rows however
-    large the table is. An empty table gives a classifier that accepts nothing.
+    large the table is. Without candidates the classifier accepts nothing.
     """
     span = F.col("span")
-    seen = candidates.select(*[v.alias(f"vote_{n}") for n, v in votes(span).items()],
-                             *[f.alias(n) for n, f in features(span).items()])
+    seen = found.select(F.explode("candidates").alias("span")).select(
+        *[v.alias(f"vote_{n}") for n, v in votes(span).items()], *[f.alias(n) for n, f in features(span).items()])
     counted = seen.groupBy(*seen.columns).count().collect()
     if not counted:
         return SpanClassifier(0.0, {})
@@ -200,7 +215,12 @@ def train_classifier(candidates: DataFrame) -> SpanClassifier:
     for row in counted:
         pattern = tuple(row[f"vote_{name}"] for name in LABELERS)
         patterns[pattern] = patterns.get(pattern, 0) + row["count"]
-    prior, ratios = reliabilities(list(patterns.items()))
+    # Exact spans passed their checks to become exact: they say nothing of how often real data fails one.
+    sure = found.select(F.explode("exact").alias("span")).select(
+        *[v.alias(n) for n, v in votes(span).items() if n != "check"])
+    certain = [(tuple(row.asDict().get(name) for name in LABELERS), row["count"])
+               for row in sure.groupBy(*sure.columns).count().collect()]
+    prior, ratios = reliabilities(list(patterns.items()), certain)
     names = list(features(span))
     examples = []
     for row in counted:
@@ -208,7 +228,7 @@ def train_classifier(candidates: DataFrame) -> SpanClassifier:
         p = 1 / (1 + exp(-odds))
         seen = [row[name] for name in names]
         examples += [(1.0, p * row["count"], *seen), (0.0, (1 - p) * row["count"], *seen)]
-    table = candidates.sparkSession.createDataFrame(examples, ["label", "weight", *names]).coalesce(1)
+    table = found.sparkSession.createDataFrame(examples, ["label", "weight", *names]).coalesce(1)
     model = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30).fit(
         VectorAssembler(inputCols=names, outputCol="features").transform(table))
     return SpanClassifier(float(model.intercept), dict(zip(names, map(float, model.coefficients))))
@@ -226,7 +246,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         "exact", exact_spans(F.col("text")))
     found = stored(exact.select("doc_id", "exact", candidate_spans(F.col("text"), F.col("exact"))
                                 .alias("candidates")), "personal-data")
-    classifier = train_classifier(found.select(F.explode("candidates").alias("span")))
+    classifier = train_classifier(found)
     return found.select("doc_id", "exact", F.filter("candidates", classifier.accepts).alias("added"))
 
 
@@ -258,8 +278,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """The documents with personal data masked in ``text``; a NULL text stays NULL."""
     spans = free_name(docs, "spans")
     exact = docs.withColumn(spans, exact_spans(F.col("text")))
-    candidates = exact.select(F.explode(candidate_spans(F.col("text"), F.col(spans))).alias("span"))
-    classifier = train_classifier(stored(candidates, "personal-data"))
+    found = exact.select(F.col(spans).alias("exact"), candidate_spans(F.col("text"), F.col(spans)).alias("candidates"))
+    classifier = train_classifier(stored(found.where("size(exact) > 0 or size(candidates) > 0"), "personal-data"))
     added = F.filter(candidate_spans(F.col("text"), F.col(spans)), classifier.accepts)
     both = exact.withColumn(spans, F.concat(spans, added))
     return both.withColumn("text", F.when(F.size(spans) > 0, masked(F.col("text"), F.col(spans)))

@@ -9,8 +9,9 @@ cannot hide bad stretches behind good ones.
 
 from collections import Counter
 from collections.abc import Iterator
-from math import inf
+from math import ceil, floor, inf
 
+import numpy as np
 import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -106,12 +107,21 @@ def chunks(m: Column) -> Column:
         ratio.alias("ratio")))
 
 
+def quantile(pieces: pd.DataFrame, share: float) -> float:
+    """A quantile of ascending ``ratio``s that occur ``n`` times each, between its two neighbours."""
+    until = pieces["n"].cumsum().to_numpy()
+    place = share * (until[-1] - 1)
+    below, above = (pieces["ratio"].iloc[int(np.searchsorted(until, at, side="right"))] for at in (floor(place), ceil(place)))
+    return float(below + (above - below) * (place - floor(place)))
+
+
 def ratio_limits(measured: DataFrame) -> list[tuple[float, float]]:
     """The lowest and highest accepted ratio of each length band.
 
     ``measured`` has ``text_hash`` and the measures ``m`` of each document. Whole texts and chunks
-    count alike, copies of a text once, and texts that fail the base rules not at all. Bands of few
-    pieces keep the widest limits; long texts are still held to the limits of their chunks.
+    count alike, copies of a text once, and texts that fail the base rules not at all. A band of few
+    pieces is measured together with its neighbours. Only a table of fewer than ``LEAST_PIECES`` pieces
+    has nothing to measure, and keeps the widest limits.
     """
     m = F.col("m")
     whole = F.array(F.struct(band(m["n_bytes"]).alias("band"), m["ratio"].alias("ratio")))
@@ -119,9 +129,18 @@ def ratio_limits(measured: DataFrame) -> list[tuple[float, float]]:
     counted = (measured.where(~fails_base_rules(m)).select("text_hash", F.posexplode(pieces).alias("at", "piece"))
                .select("text_hash", "at", "piece.*").where("ratio > 0").distinct()
                .groupBy("band", F.round("ratio", 3).alias("ratio")).agg(F.count("*").alias("n")))
-    usual = {row["band"]: row["q"] for row in counted.groupBy("band").agg(
-        F.sum("n").alias("n"), F.percentile("ratio", F.array(F.lit(0.5), F.lit(0.75)), F.col("n")).alias("q"))
-        .where(F.col("n") >= LEAST_PIECES).collect()}
+    pieces = counted.toPandas().sort_values("ratio")  # one row per band and thousandth, however many documents
+    usual = {}
+    # Ratios fall with length: those of other bands are shifted by the difference that length makes.
+    trend = np.poly1d(np.polyfit(pieces["band"], pieces["ratio"], min(2, pieces["band"].nunique() - 1),
+                                 w=np.sqrt(pieces["n"]))) if len(pieces) else None
+    for at in range(BANDS):
+        for reach in range(BANDS if trend is not None else 0):  # take in neighbouring bands until there are enough pieces
+            near = pieces[(pieces["band"] - at).abs() <= reach]
+            if near["n"].sum() >= LEAST_PIECES:
+                near = near.assign(ratio=near["ratio"] + trend(at) - trend(near["band"])).sort_values("ratio")
+                usual[at] = quantile(near, 0.5), quantile(near, 0.75)
+                break
     limits = []
     for at in range(BANDS):
         low, high = next(((low, high) for least, low, high in reversed(RATIO_BANDS) if 2 ** (at / 2) >= least), (0.0, inf))

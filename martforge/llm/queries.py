@@ -37,8 +37,10 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.array_join(F.transform(
             spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("exact", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(personal_data.KINDS)]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("exact", lambda s: s["kind"] == personal_data.KINDS.index(kind))).cast("long")
+
+    counts = [count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("exact")), 256).alias("base_sha256"),
                         listed(F.array_sort(F.concat("exact", "added"))).alias("spans"))
 

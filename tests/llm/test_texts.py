@@ -91,6 +91,8 @@ def test_exact_personal_data_equals_plain_patterns(spark, table):
     for doc_id, text in docs:
         spans = exact_spans(text)
         assert got[doc_id]["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest(), text
+        for kind in personal_data.KINDS:
+            assert got[doc_id][f"n_{kind}"] == sum(span.startswith(kind) for span in spans)
         assert set(spans) <= set(got[doc_id]["spans"].split(",")) | {""}
     assert got[900]["spans"] == ""
 
@@ -110,9 +112,23 @@ def test_masking_leaves_nothing_of_nested_spans(spark):
     assert [r.text for r in masked.orderBy("doc_id").collect()] == list(cases.values())
 
 
+def test_numbers_that_fail_their_check_need_context(spark):
+    # Made-up numbers: decoys fail the check digit, and so do card numbers with a typing error.
+    chance = random.Random(4)
+    number = lambda: f"4{chance.randrange(10**15):015d}"
+    wrong = [n for n in (number() for _ in range(400)) if not luhn(n)][:200]
+    right = [n for n in (number() for _ in range(2000)) if luhn(n)][:60]
+    docs = [(i, f"reading {n} of the meter") for i, n in enumerate(wrong[:180])]
+    docs += [(1000 + i, f"paid with my credit card {n} today") for i, n in enumerate(wrong[180:])]
+    docs += [(2000 + i, f"my card {n}" if i % 3 else f"then {n}") for i, n in enumerate(right)]
+    got = by_id(personal_data.find_personal_data(spark.createDataFrame(docs, DOCS)).collect())
+    assert not any(got[i]["added"] for i in range(180))
+    assert all(got[1000 + i]["added"] for i in range(20)) and all(got[2000 + i]["exact"] for i in range(60))
+
+
 def test_reliabilities_trust_the_labelers_that_agree():
     patterns = [((1, 1, 0), 90), ((-1, -1, 0), 90), ((1, 1, -1), 5), ((-1, -1, 1), 5)]
-    _, ratios = personal_data.reliabilities(patterns)
+    _, ratios = personal_data.reliabilities(patterns, expected=[personal_data.USUAL] * 3)
     assert ratios[0][1] > 1 > 0 > ratios[0][-1] and abs(ratios[2][1]) < ratios[0][1]
 
 
