@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.llm.components import connected_components
-from martforge.llm.frames import free_name, stored, with_row_key
+from martforge.llm.frames import free_name, small_groups, stored, with_row_key
 
 WORDS = 5
 MIN_PCT = 80
@@ -83,20 +83,20 @@ SUMMARY = T.StructType([T.StructField("n", T.LongType()), T.StructField("set_id"
 def summary(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """Size and identity of each text's shingle set, and its smallest hashes."""
     hashes = WordHashes()
-    for texts in batches:
+    for texts in small_groups(batches):
         rows = []
         for text in texts:
             found = shingle_set(text, hashes)
             n = len(found)
             rows.append((n, xxhash.xxh3_64_intdigest(found.tobytes()) - 2**63,
-                         found[:n - least_overlap(n) + 1 + spare(n)]))
+                         found[:n - least_overlap(n) + 1 + spare(n)].tolist()))
         yield pd.DataFrame(rows, columns=SUMMARY.names)
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     hashes = WordHashes()
-    for texts in batches:
+    for texts in small_groups(batches):
         yield pd.Series([shingle_set(text, hashes) for text in texts], dtype=object)
 
 
