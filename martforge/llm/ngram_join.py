@@ -37,6 +37,9 @@ FREQUENT_PARTS = 2000  # a shingle is frequent when more than this fraction of a
 DIMENSIONS = 256
 FANOUT = 32
 REMEMBERED_WORDS = 1_000_000
+COUNTED_BITS = 2**48 - 1  # of a hash, where shingles are only counted: a chance match lets a set pass, at worst
+FILTER_BITS = 2**27  # of the filter in front of the texts' shuffle: 16 MB are broadcast, however large the corpus is
+BITMAP_BITS = 2**15  # in each row of Spark's bitmap functions
 
 
 class WordHashes(dict):
@@ -107,7 +110,8 @@ def possible_sets(sets: DataFrame) -> DataFrame:
     the kept hashes share at least ``1 + spare`` of the smaller set. Sets that only have exact copies
     pass too; they are one set from here on.
     """
-    alone = (sets.select("doc_no", F.explode("smallest").alias("h")).groupBy("h")
+    alone = (sets.select("doc_no", F.explode("smallest").alias("h"))
+             .groupBy(F.col("h").bitwiseAND(F.lit(COUNTED_BITS)))
              .agg(F.count("*").alias("n"), F.min("doc_no").alias("doc_no")).where("n = 1")
              .groupBy("doc_no").agg(F.count("*").alias("alone")))
     n = F.col("n")
@@ -119,13 +123,29 @@ def possible_sets(sets: DataFrame) -> DataFrame:
             .groupBy("set_id", "n").agg(F.min("row_key").alias("row_key")))
 
 
+def probably_among(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``row_key`` is among ``keys``, and few others.
+
+    Every key sets one bit of a filter of fixed size, so texts that no key asks for go before they
+    are shuffled. The more keys there are, the more others pass; the exact join that follows drops them.
+    """
+    place = F.pmod("row_key", F.lit(FILTER_BITS))
+    number, bit = F.floor(place / BITMAP_BITS).alias("bitmap_no"), place % BITMAP_BITS
+    bitmaps = (keys.select(number, bit.alias("bit")).repartition("bitmap_no")
+               .groupBy("bitmap_no").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.withColumn("bitmap_no", number).join(F.broadcast(bitmaps), "bitmap_no")
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*texts.columns))
+
+
 def dense_sets(texts: DataFrame) -> DataFrame:
     """``set_id`` and ``shingles`` of the sets with at least ``least_overlap`` shingles that others have too.
 
     ``texts`` is dealt out by ``row_key``, so the counts meet the texts without another shuffle. Sets
     that pass are made a second time, which is cheaper than storing all sets and shuffling them.
     """
-    alone = (texts.select("row_key", F.explode(shingles("text")).alias("h")).groupBy("h")
+    alone = (texts.select("row_key", F.explode(shingles("text")).alias("h"))
+             .groupBy(F.col("h").bitwiseAND(F.lit(COUNTED_BITS)))
              .agg(F.count("*").alias("n"), F.min("row_key").alias("row_key")).where("n = 1")
              .groupBy("row_key").agg(F.count("*").alias("alone")))
     needed = F.ceil(F.col("n") * MIN_PCT / 100)
@@ -284,8 +304,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
                   .select(F.monotonically_increasing_id().alias("doc_no"), "doc_id", "row_key", "s.*"),
                   "shingle-sets")
     # A merge join at every size: it deals texts out by row key, and the next steps build on that.
-    possible = stored(possible_sets(sets), "possible-sets").hint("merge")
-    texts = (keyed.where("text IS NOT NULL").join(possible, "row_key")
+    possible = stored(possible_sets(sets), "possible-sets")
+    texts = (probably_among(keyed.where("text IS NOT NULL"), possible).join(possible.hint("merge"), "row_key")
              .dropDuplicates(["row_key"]))
     dense = stored(dense_sets(texts), "dense-sets")
     groups = connected_components(link_sets(dense))

@@ -57,6 +57,13 @@ def test_near_duplicates_equal_all_pairs(spark, table, monkeypatch, task_shingle
     assert {r[0]: (r[1], r[2]) for r in got} == near_duplicates(docs) and len(got) == len(docs)
 
 
+def test_the_filter_of_texts_loses_none(spark):
+    keys = spark.range(3000).selectExpr("xxhash64(id) row_key")
+    texts = spark.range(30000).selectExpr("id", "xxhash64(id) row_key")
+    passed = {r.id for r in ngram_join.probably_among(texts, keys).collect()}
+    assert set(range(3000)) <= passed and len(passed) < 3100
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(map(str, range(40)))
     rows = [(1, text, 1), (2, text, 2), (2, text, 3), (None, text, 4), (3, "other words", 5), (4, None, 6), (4, None, 7), (5, "", 8)]
