@@ -1,15 +1,14 @@
 """License notices in texts, recognised by conditional compression.
 
-Lines that speak of licensing are compared with the usual wordings of known notices. A line may be a
-piece of a notice, or hold notices among other words: then each is cut out where it aligns best with
-a wording. What is left is compressed with zstandard alone, and again with the notice as a raw
-dictionary, which must shrink it. Few words may differ, and no name or number, because one digit may
-be all that tells two licenses apart.
+Paragraphs that speak of licensing are compared with the usual wordings of known notices, over line
+ends and comment signs. Where a wording aligns best, the place is cut out and compressed with zstandard
+alone, and again with the notice as a raw dictionary: the notice that saves most bytes wins. The words
+confirm it first. Few may differ, and no name or number, because one digit may be all that tells two
+licenses apart.
 """
 
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from functools import lru_cache
 
 import pandas as pd
@@ -22,26 +21,32 @@ CUES = re.compile(r"licen[sc]|copyright|public domain|creative commons|\bCC[ -](
                   r"permission is hereby", re.IGNORECASE)
 MIN_REDUCTION = 0.15
 MAX_DIFFERENT_PCT = 25
-RUNNERS_UP = 3
 LONG_QUOTE = 8  # words in common that tell a notice without its license's name
 NEAR_CUE = 250  # characters looked at around each cue; more than any wording has
 REMEMBERED_PLACES = 10_000
 WORD = re.compile(r"\d+(?:\.\d+)*(?![^\W_])|[^\W_]+")
-VERSION_BEHIND = re.compile(r"[ ,(]*(?:v(?:ersion|\.)? *)?\d{1,2}(?!\d)", re.IGNORECASE)
+SPACE = re.compile(r"\s")
+LINE_END = re.compile(r"\s*\n[\s*#/;-]*")  # with the comment signs of the next line
+BLANK_LINES = re.compile(r"(\n\s*\n)")
+VERSION_BEHIND = re.compile(r"(?:-|[\s,(]*)(?:v(?:ersion|\.)? *)?\d{1,2}(?!\d)", re.IGNORECASE)
 # Besides numbers, words that tell one license from another.
-NAMES = frozenset("mit apache gnu lesser affero bsd mozilla cc cc0 by nc nd sa attribution sharealike noncommercial "
-                  "noderivatives".split())
+NAMES = frozenset("mit apache gnu lesser affero gpl lgpl agpl mpl bsd mozilla cc cc0 by nc nd sa attribution sharealike "
+                  "noncommercial noderivatives".split())
 
-# Usual wording of notices, by SPDX identifier.
+# Usual wording of notices, by SPDX identifier. A line that states the identifier itself is known for each.
 NOTICES = {
     "MIT": "Released under the MIT License. Licensed under the MIT License. Permission is hereby granted, free of "
            "charge, to any person obtaining a copy of this software and associated documentation files",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0. Licensed under the Apache License, Version 2.0 "
                   "(the \"License\"); you may not use this file except in compliance with the License.",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2. This program is free software; "
-               "you can redistribute it and/or modify it under the terms of the GNU General Public License",
+               "you can redistribute it and/or modify it under the terms of the GNU General Public License. "
+               "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+               "General Public License as published by the Free Software Foundation; either version 2 of the License",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3. This program is free software: "
-               "you can redistribute it and/or modify it under the terms of the GNU General Public License",
+               "you can redistribute it and/or modify it under the terms of the GNU General Public License. "
+               "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+               "General Public License as published by the Free Software Foundation, either version 3 of the License",
     "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3.",
     "AGPL-3.0": "This program is licensed under the GNU Affero General Public License, version 3.",
     "BSD-3-Clause": "Licensed under the BSD 3-Clause License. Redistribution and use in source and binary forms, with "
@@ -62,24 +67,6 @@ FOUND = T.ArrayType(T.StructType([
     T.StructField("reduction", T.DoubleType()), T.StructField("different_words", T.LongType())]))
 
 
-def words_of(text: str) -> list[str]:
-    return re.findall(r"[^\W_]+", text.lower())
-
-
-def different_words(line: list[str], notice: list[str]) -> tuple[int, bool]:
-    """Words that must change to find the line in the notice, and whether a name or number is one.
-
-    Words of the notice before and behind the line's match do not count.
-    """
-    blocks = [b for b in SequenceMatcher(None, notice, line, autojunk=False).get_matching_blocks() if b.size]
-    if not blocks:
-        return len(line), True
-    kept = {b.b + i for b in blocks for i in range(b.size)}
-    extra = [w for i, w in enumerate(line) if i not in kept]
-    skipped = [w for one, two in zip(blocks, blocks[1:]) for w in notice[one.a + one.size:two.a]]
-    return max(len(extra), len(skipped)), any(w.isdigit() or len(w) == 2 for w in extra + skipped)
-
-
 def placed_words(text: str) -> list[tuple[str, int, int]]:
     """Words in lower case with start and end. A version number is one word, and 2.0 equals 2."""
     return [(re.sub(r"(?<=\d)(\.0)+$", "", m.group().lower()), m.start(), m.end()) for m in WORD.finditer(text)]
@@ -120,30 +107,19 @@ def best_stretch(words: list[str], wording: list[str]) -> tuple[int, int, int, i
 class Recogniser:
     def __init__(self, notices: dict[str, str]):
         self.alone = zstandard.ZstdCompressor(level=3)
-        self.notices = {name: (words_of(text), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for name, text in notices.items()}
-        self.wordings = [(name, [word for word, _, _ in placed_words(sentence)])
-                         for name, text in notices.items() for sentence in re.split(r"(?<=[a-z\d]{2})\. |(?<=\d)\. ", text)]
+        self.with_notice, self.wordings = {}, []
+        for name, text in notices.items():
+            identifier = f"SPDX-License-Identifier: {name}"
+            self.with_notice[name] = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
+                f"{identifier} {text}".encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+            for sentence in [identifier, *re.split(r"(?<=[a-z\d]{2})\. |(?<=\d)\. ", text)]:
+                self.wordings.append((name, [word for word, _, _ in placed_words(sentence)]))
         self.notices_near = lru_cache(REMEMBERED_PLACES)(self.notices_in)
 
-    def reduction(self, text: str, name: str) -> float:
-        """The share by which a notice shrinks a text."""
+    def sizes(self, text: str, name: str) -> tuple[int, int]:
+        """Compressed bytes of a text alone, and with a notice as dictionary."""
         raw = text.encode()
-        return 1 - len(self.notices[name][1].compress(raw)) / len(self.alone.compress(raw))
-
-    def recognise(self, line: str) -> tuple[str, float, int] | None:
-        """The license of a line that is a piece of a notice, how much it shrank, and how many words differ."""
-        words = words_of(line)
-        ranked = sorted((-self.reduction(line, name), name) for name in self.notices)
-        confirmed = []
-        for reduction, name in ranked[:RUNNERS_UP]:
-            different, decisive = different_words(words, self.notices[name][0])
-            if -reduction >= MIN_REDUCTION and not decisive and 100 * different <= MAX_DIFFERENT_PCT * len(words):
-                confirmed.append((different, reduction, name))
-        if not confirmed:
-            return None
-        different, reduction, name = min(confirmed)
-        return name, -reduction, different
+        return len(self.alone.compress(raw)), len(self.with_notice[name].compress(raw))
 
     def notices_in(self, text: str) -> list[tuple]:
         """The clearest notice among other words, and any before it, as rows of ``FOUND`` in order."""
@@ -157,30 +133,28 @@ class Recogniser:
                 continue
             first, last, same, different = found
             start, end = placed[first][1], placed[last - 1][2]
-            if (same > 1 and 100 * different <= MAX_DIFFERENT_PCT * (same + different) and CUES.search(text, start, end)
-                    and not VERSION_BEHIND.match(text, end)
-                    and (reduction := self.reduction(text[start:end], name)) >= MIN_REDUCTION):
-                choices.append((different - same, -reduction, name, start, end, different))
+            if (same < 2 or 100 * different > MAX_DIFFERENT_PCT * (same + different)
+                    or not CUES.search(text, start, end) or VERSION_BEHIND.match(text, end)):
+                continue
+            alone, informed = self.sizes(LINE_END.sub(" ", text[start:end]), name)
+            if (reduction := 1 - informed / alone) >= MIN_REDUCTION:
+                choices.append((informed - alone, different, name, start, end, reduction))
         if not choices:
             return []
-        _, reduction, name, start, end, different = min(choices)
-        return [*self.notices_in(text[:start]), (name, start, end, -reduction, different)]
+        _, different, name, start, end, reduction = min(choices)
+        return [*self.notices_in(text[:start]), (name, start, end, reduction, different)]
 
     def scan(self, text: str | None) -> list[tuple]:
         found, start = [], 0
-        for line in (text or "").split("\n"):
-            cue = CUES.search(line)
-            if cue and len(line) <= 2 * NEAR_CUE and (result := self.recognise(line)):
-                found.append((result[0], start, start + len(line), result[1], result[2]))
-                cue = None
-            done = 0
+        for block in BLANK_LINES.split(text) if text and CUES.search(text) else ():
+            done, cue = 0, CUES.search(block)
             while cue:
-                first, last = max(cue.start() - NEAR_CUE, done), line.find(" ", cue.end() + NEAR_CUE)
-                near = self.notices_near(line[first:last if last >= 0 else len(line)])
+                first, last = max(cue.start() - NEAR_CUE, done), SPACE.search(block, cue.end() + NEAR_CUE)
+                near = self.notices_near(block[first:last.start() if last else len(block)])
                 found += [(name, start + first + s, start + first + e, *rest) for name, s, e, *rest in near]
                 done = first + near[-1][2] if near else done
-                cue = CUES.search(line, max(done, cue.end()))
-            start += len(line) + 1
+                cue = CUES.search(block, max(done, cue.end()))
+            start += len(block)
         return found
 
 
@@ -188,8 +162,9 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFra
     """One row per document: ``doc_id`` and ``licenses``, the places that state a known license.
 
     Each has the license, start and end in the text (code points, end exclusive), the share by which
-    the notice shrank the place, and the number of words that differ. A line that is a piece of a
-    notice counts as a whole. NULL and empty texts have none.
+    the notice shrank the place, and the number of words that differ. A notice may wrap over lines, but
+    not over blank ones. Texts are read whole, however long. NULL and empty texts have none; repeated
+    rows are read one by one, and other columns are not read.
     """
 
     @F.pandas_udf(FOUND)

@@ -159,3 +159,20 @@ def test_notices_among_other_words_are_cut_out(spark):
     for i, (text, expected) in enumerate(cases.items()):
         assert [(x.license, text[x.start:x.end]) for x in got[i]] == expected
     assert len(got[98]) == 3000
+
+
+def test_notices_that_wrap_over_lines_give_one_license():
+    # Made-up comments around the usual wordings.
+    cases = {
+        "This program is licensed under the GNU General\nPublic License, version 3.": ["GPL-3.0"],
+        "// Licensed under the Apache\n// License, Version 2.0.\n// By us.": ["Apache-2.0"],
+        "Our tool\nis released under the MIT\nLicense. Have fun.": ["MIT"],
+        "/*\n * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU "
+        "General Public License as published by\n * the Free Software Foundation; either version 2 of the License.\n */": ["GPL-2.0"],
+        "# SPDX-License-Identifier: MIT\nimport os": ["MIT"],
+        "# SPDX-License-Identifier: LGPL-3.0-or-later": ["LGPL-3.0"],
+        "# SPDX-License-Identifier: MIT-0": [],
+        "Licensed under CC BY 4.0.\n\nLicensed under the MIT License.": ["CC-BY-4.0", "MIT"],
+        "This is licensed under the GNU General\n\nPublic notices, version 3": []}
+    recogniser = licenses.Recogniser(licenses.NOTICES)
+    assert {text: [name for name, *_ in recogniser.scan(text)] for text in cases} == cases
