@@ -4,9 +4,10 @@ import datetime as dt
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from martforge.llm import ngram_join, passages, quality_classifier, queries, sharding, url_filters
+from martforge.llm import decontamination, ngram_join, passages, quality_classifier, queries, sharding, url_filters
 from martforge.llm.components import connected_components
 
 DOCS = "doc_id long, text string"
@@ -91,6 +92,34 @@ def test_test_passages_equal_a_window_scan(spark, table):
         assert (got[doc_id].n_words, got[doc_id].n_hit, got[doc_id].n_items) == (len(words), len(hit), len(found))
 
 
+def test_blocks_are_searched_before_more_documents_are_read(monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 3 * (decontamination.GAP + 2))
+    read = []
+
+    def batches():
+        for first in range(0, 12, 4):
+            read.append(first)
+            yield pa.record_batch({"doc_id": range(first, first + 4), "text": ["two words"] * 3 + [None]})
+
+    blocks = decontamination.index_documents(batches())
+    docs, block = next(blocks)
+    assert read == [0] and docs["doc_id"].to_pylist() == [0, 1, 2] and block.n_words.tolist() == [2, 2, 2]
+    rest = [doc_id for docs, _ in blocks for doc_id in docs["doc_id"].to_pylist()]
+    assert rest == list(range(3, 12))
+
+
+def test_many_test_texts_are_searched_in_groups(spark, monkeypatch):
+    docs = spark.createDataFrame([(7, "x a b c y"), (7, "d e"), (None, "a b c d e"), (8, None)], DOCS).repartition(2)
+    tests = spark.createDataFrame([("i1", "A b c"), ("i2", "d e"), ("i3", "q")], "item_id string, text string")
+    found = lambda: sorted((str(r.doc_id), r.n_words, sorted((m.item_id, m.start, m.end) for m in r.matches if m.exact))
+                           for r in decontamination.find_test_passages(docs, tests).collect())
+    at_once = found()
+    assert at_once == [("7", 2, [("i2", 0, 2)]), ("7", 5, [("i1", 1, 4)]), ("8", 0, []),
+                       ("None", 5, [("i1", 0, 3), ("i2", 3, 5)])]
+    monkeypatch.setattr(decontamination, "TEST_CHARS_AT_ONCE", 3)
+    assert found() == at_once
+
+
 def test_fuzzy_passages_are_found_whole(spark):
     chance = random.Random(6)
     make = lambda n: [f"w{chance.randrange(5000)}" for _ in range(n)]
