@@ -67,3 +67,8 @@ def test_no_cartesian_or_python_in_report_plans(spark, data_root, name):
     plan = plan_of(df)
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, f"{name} plans {bad}"
+
+
+def test_reconciliation_cleans_the_feeds_once_for_all_measures(spark, sf001):
+    files = jobs.kpi_reconciliation(spark, sf001).inputFiles()
+    assert files and not any("order_feed" in file or "order_item_feed" in file for file in files)
