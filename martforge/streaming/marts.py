@@ -80,6 +80,8 @@ class StreamedMart:
         old_keys = self._old_keys(batch_id, self.spec.affected(old_orders, orders_before, orders_before))
         self.orders.upsert(o_rows)
         self.items.upsert(i_rows)
+        self.orders.merge()  # the states are read several times from here on
+        self.items.merge()
         orders_after, items_after = self.orders.clean(), self.items.clean()
         new_lines = items_after.join(i_keys.distinct(), "order_item_id", "left_semi").select("order_id")
         new_orders = o_keys.unionByName(new_lines).distinct()

@@ -56,6 +56,21 @@ def test_apply_batches_in_label_order(spark, scratch):
     assert same(got, cleaning.clean_orders(df.drop("day")))
 
 
+def test_small_batches_do_not_rewrite_the_table(spark, scratch):
+    table = UpsertTable(spark, os.path.join(scratch, "t"), ORDERS, buckets=4)
+    rows = [order_row(str(i)) for i in range(20)]
+    table.upsert(orders_df(spark, rows))
+    for day in range(1, 4):
+        change = [order_row(str(i), status=f"day {day}", loaded_at=T0 + day * H) for i in range(day, 6)]
+        rows += change
+        table.upsert(orders_df(spark, change))
+        assert same(table.clean(), cleaning.clean_orders(orders_df(spark, rows)))
+    assert spark.read.parquet(os.path.join(scratch, "t", "data", "*")).count() == 20 + 5 + 4 + 3
+    table.merge()
+    assert same(table.clean(), cleaning.clean_orders(orders_df(spark, rows)))
+    assert table.state().count() == 20
+
+
 def write_landing(spark, folder, batches, make):
     for n, rows in enumerate(batches):
         make(spark, rows).coalesce(1).write.parquet(os.path.join(folder, f"part-{n:03d}"))
