@@ -72,3 +72,11 @@ def test_no_cartesian_or_python_in_report_plans(spark, data_root, name):
 def test_reconciliation_cleans_the_feeds_once_for_all_measures(spark, sf001):
     files = jobs.kpi_reconciliation(spark, sf001).inputFiles()
     assert files and not any("order_feed" in file or "order_item_feed" in file for file in files)
+
+
+@pytest.mark.parametrize("name", [
+    "sales_analysis", "customer_kpis"])
+def test_report_over_several_layers_cleans_the_feeds_once(spark, data_root, name):
+    import os
+    files = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")).inputFiles()
+    assert files and not any("order_feed" in file or "order_item_feed" in file for file in files)
