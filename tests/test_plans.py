@@ -75,7 +75,7 @@ def test_reconciliation_cleans_the_feeds_once_for_all_measures(spark, sf001):
 
 
 @pytest.mark.parametrize("name", [
-    "sales_analysis", "customer_kpis"])
+    "sales_analysis", "customer_kpis", "product_sales"])
 def test_report_over_several_layers_cleans_the_feeds_once(spark, data_root, name):
     import os
     files = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")).inputFiles()
