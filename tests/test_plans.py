@@ -76,7 +76,7 @@ def test_reconciliation_cleans_the_feeds_once_for_all_measures(spark, sf001):
 
 @pytest.mark.parametrize("name", [
     "sales_analysis", "customer_kpis", "product_sales", "top_products", "units_by_product",
-    "sales_measures_by_group"])
+    "sales_measures_by_group", "sliced_executive_summary"])
 def test_report_over_several_layers_cleans_the_feeds_once(spark, data_root, name):
     import os
     files = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")).inputFiles()
