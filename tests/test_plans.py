@@ -81,3 +81,9 @@ def test_report_over_several_layers_cleans_the_feeds_once(spark, data_root, name
     import os
     files = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")).inputFiles()
     assert files and not any("order_feed" in file or "order_item_feed" in file for file in files)
+
+
+def test_item_rejects_read_the_feed_twice_at_most(spark, sf001):
+    from martforge.operators import cleaning
+    files = plan_of(cleaning.order_item_rejects(jobs.model(spark, sf001).stg_items))
+    assert files.split("== Initial Plan ==")[0].count("FileScan parquet") <= 2  # blank keys, and all others
