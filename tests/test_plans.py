@@ -87,3 +87,9 @@ def test_item_rejects_read_the_feed_twice_at_most(spark, sf001):
     from martforge.operators import cleaning
     files = plan_of(cleaning.order_item_rejects(jobs.model(spark, sf001).stg_items))
     assert files.split("== Initial Plan ==")[0].count("FileScan parquet") <= 2  # blank keys, and all others
+
+
+def test_order_rejects_read_the_feed_twice_at_most(spark, sf001):
+    from martforge.operators import cleaning
+    files = plan_of(cleaning.order_rejects(jobs.model(spark, sf001).stg_orders))
+    assert files.split("== Initial Plan ==")[0].count("FileScan parquet") <= 2
