@@ -65,6 +65,15 @@ def test_the_filter_of_texts_loses_none(spark):
     assert set(range(3000)) <= passed and len(passed) < 3100
 
 
+def test_quoted_passages_do_not_tie_texts(spark):
+    # Pairs of copies. Half of each text are passages that ten texts quote.
+    quoted = lambda pair: [-at - 1 for p in range(pair, pair + 5) for at in range(p % 40 * 10, p % 40 * 10 + 10)]
+    sets = [(2 * pair + copy, sorted([10**6 * pair + at for at in range(100, 150)] + quoted(pair)))
+            for pair in range(40) for copy in (0, 1)]
+    found = ngram_join.families(spark.createDataFrame(sets, "set_id long, shingles array<long>")).collect()
+    assert {r.set_id: r.family for r in found} == {i: i - i % 2 for i in range(80)}
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(map(str, range(40)))
     rows = [(1, text, 1), (2, text, 2), (2, text, 3), (None, text, 4), (3, "other words", 5), (4, None, 6), (4, None, 7), (5, "", 8)]
