@@ -47,6 +47,12 @@ def test_bands_reject_what_the_base_rules_pass(spark, n_words):
     assert {row["doc_id"] for row in quality_rules.keep_good_documents(docs).collect()} == set(range(100))
 
 
+def test_texts_are_measured_once_for_limits_and_verdict(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    kept = quality_rules.keep_good_documents(docs)
+    assert "text_measures" not in kept._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_encoding_equals_the_rank_based_tokenizer(spark, table):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
