@@ -176,6 +176,29 @@ def test_passages_put_together_from_known_pieces_are_found(spark):
     assert [(r.doc_id, r.start, r.end, r.first_doc_id, r.first_start) for r in found] == [(51, 30, 90, 50, 9)]
 
 
+def test_every_place_of_a_passage_is_found(spark):
+    chance = random.Random(11)
+    make = lambda n: [f"w{chance.randrange(9000)}" for _ in range(n)]
+    passage = make(60)
+    text = make(70)
+    for _ in range(4):
+        text += passage + make(150)
+    rows = [(1, " ".join(make(50) + passage + make(50))), (2, " ".join(text))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, DOCS).coalesce(1)).collect()
+    assert sorted((r.doc_id, r.start, r.end, r.first_start) for r in found) == [
+        (2, at, at + 60, 50) for at in range(70, 910, 210)]
+
+
+def test_common_seeds_give_the_same_matches(spark, monkeypatch):
+    rows = [(doc, {"h": [7, 100 + doc // 2, 9], "at": [doc + 1, 3, 4]}) for doc in range(200)]
+    sampled = spark.createDataFrame(rows, "doc long, seeds struct<h: array<long>, at: array<int>>")
+    expected = sorted([(d, 0, d + 1, 1) for d in range(1, 200)] + [(d, 0, 4, 4) for d in range(1, 200)]
+                      + [(d, d - 1, 3, 3) for d in range(1, 200, 2)])
+    assert sorted(map(tuple, passages.first_matches(sampled).collect())) == expected
+    monkeypatch.setattr(passages, "COUNTED_PART", 1)
+    assert sorted(map(tuple, passages.first_matches(sampled).collect())) == expected
+
+
 def test_removing_a_shard_moves_few_others():
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.lookup_table(names), sharding.lookup_table(names[:-1])
