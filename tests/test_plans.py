@@ -93,3 +93,11 @@ def test_order_rejects_read_the_feed_twice_at_most(spark, sf001):
     from martforge.operators import cleaning
     files = plan_of(cleaning.order_rejects(jobs.model(spark, sf001).stg_orders))
     assert files.split("== Initial Plan ==")[0].count("FileScan parquet") <= 2
+
+
+@pytest.mark.parametrize("name", ["clean_orders", "clean_order_items", "order_rejects", "order_item_rejects"])
+def test_versions_are_dealt_out_by_key_before_they_are_sorted(spark, sf001, name):
+    from martforge.operators import cleaning
+    m = jobs.model(spark, sf001)
+    feed = m.stg_items if "item" in name else m.stg_orders
+    assert "REPARTITION_BY_COL" in plan_of(getattr(cleaning, name)(feed))
